@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ def build_session(master: str = "local[*]", app_name: str = "visitwatch",
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -36,15 +38,19 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Jobs stage intermediate tables and streaming progress there, never in a machine-local
-    temporary folder. Raises when the setting is missing, so a misconfigured cluster fails
-    before writing anything.
+    temporary folder. On a cluster a missing setting is an error, so a misconfigured job
+    fails before writing anything; only a ``local`` master (where every task runs on this
+    machine) falls back to a new temporary folder.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="visitwatch-work-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
