@@ -206,12 +206,6 @@ def quarantine_malformed_visits(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-def validate_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared columns of every input table: present, and with the declared type."""
-    t = tables(spark, data_dir)
-    return check(spark, {name: t[name] for name in INPUT_TABLES})
-
-
 def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF
                 ) -> DataFrame:
     """Refresh all seven outputs under ``root`` in one application and report each one.

@@ -7,8 +7,9 @@ state the same results in plain SQL over the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from visitwatch.operators import visits
+from visitwatch.operators import approx, graph, visits
 from visitwatch.plans.tables import VISITS_FIRST_DAY, VISITS_LAST_DAY, tables
 
 _WELL_FORMED = """length(hour_local) = 13
@@ -183,3 +184,56 @@ def hour_of_day_visit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings whose hour bucket is malformed (the rows no true-visit job can count)."""
     return visits.malformed_visits(tables(spark, data_dir).true_visits)
+
+
+def approx_daily_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices with a kept visit per country and day."""
+    return approx.approx_daily_unique_devices(tables(spark, data_dir).true_visits)
+
+
+def approx_hourly_true_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated hourly true visits and partner splits per country."""
+    t = tables(spark, data_dir)
+    return approx.approx_hourly_true_visits(t.true_visits, t.publishers,
+                                            start=VISITS_FIRST_DAY, end=VISITS_LAST_DAY)
+
+
+def approx_place_visit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of daily place visits per country."""
+    t = tables(spark, data_dir)
+    return approx.approx_place_visit_percentiles(t.true_visits, t.publishers)
+
+
+def approx_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places holding at least one percent of a country's kept sightings."""
+    return approx.approx_top_places(tables(spark, data_dir).true_visits)
+
+
+def device_place_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices grouped into clusters connected through shared places (both countries)."""
+    kept = (visits.kept_visits(tables(spark, data_dir).true_visits)
+            .where(F.col("uid").isNotNull() & F.col("poi_hash").isNotNull()))
+    return graph.connected_device_clusters(kept.select("uid", "poi_hash"))
+
+
+# Exact values the approximate jobs estimate (their results must lie within tolerance).
+EXACT_DAILY_UNIQUE_DEVICES_SQL = f"""
+SELECT country, CAST(substr(hour_local, 1, 10) AS DATE) AS day,
+       CAST(COUNT(DISTINCT uid) AS DOUBLE) AS devices
+FROM {_KEPT} k WHERE uid IS NOT NULL GROUP BY 1, 2"""
+
+EXACT_HOURLY_TRUE_VISITS_SQL = f"""
+SELECT country, hour_local, CAST(COUNT(*) AS DOUBLE) AS true_visit_total,
+       CAST(COUNT(*) FILTER (WHERE ap) AS DOUBLE) AS true_visit_ap,
+       CAST(COUNT(*) FILTER (WHERE dp) AS DOUBLE) AS true_visit_dp
+FROM {_PAIRS} p
+WHERE substr(hour_local, 1, 10) BETWEEN '{VISITS_FIRST_DAY}' AND '{VISITS_LAST_DAY}'
+GROUP BY country, hour_local"""
+
+EXACT_TOP_PLACES_SQL = f"""
+WITH k AS (SELECT * FROM {_KEPT} WHERE poi_hash IS NOT NULL),
+t AS (SELECT country, COUNT(*) AS n FROM k GROUP BY 1)
+SELECT k.country, k.poi_hash, CAST(COUNT(*) AS BIGINT) AS est_rows, max(t.n) AS country_rows
+FROM k JOIN t ON t.country = k.country GROUP BY 1, 2"""
+
+PLACE_DAY_VISITS_SQL = f"SELECT * FROM {_PLACE_DAY}"
