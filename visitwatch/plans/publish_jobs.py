@@ -70,12 +70,20 @@ GROUP BY 1, 2"""
 
 def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: str,
                                     as_of: str = AS_OF, first_day: str = DELIVERY_FIRST_DAY,
-                                    since: str | None = None) -> refresh.RefreshResult:
-    """Catch the campaign-delivery table at ``dest`` up to the delivery feed's ready day."""
+                                    since: str | None = None,
+                                    delivery_rows: DataFrame | None = None
+                                    ) -> refresh.RefreshResult:
+    """Catch the campaign-delivery table at ``dest`` up to the delivery feed's ready day.
+
+    ``since`` rewrites every day from it through the ready day (repairing rows that landed
+    late) and leaves older days untouched. ``delivery_rows`` replaces the stored delivery
+    table, e.g. with a snapshot taken earlier.
+    """
     t = tables(spark, data_dir)
+    source = t.ad_delivery if delivery_rows is None else delivery_rows
 
     def build(first: date, last: date) -> DataFrame:
-        return delivery.campaign_delivery(t.ad_delivery, t.adgroups, t.adgroup_budgets,
+        return delivery.campaign_delivery(source, t.adgroups, t.adgroup_budgets,
                                           t.adgroup_targeting, str(first), str(last))
 
     ready = delivery_ready_day(spark, data_dir, as_of)
@@ -141,6 +149,14 @@ def _read_written(spark: SparkSession, result: refresh.RefreshResult, schema_of:
                                     day_col).select(*schema_of.columns)
 
 
+def repair_campaign_delivery(spark: SparkSession, data_dir: str, dest: str, since: str,
+                             as_of: str = AS_OF) -> DataFrame:
+    """Rewrite the campaign-delivery table at ``dest`` from ``since`` through the ready day
+    with the current delivery rows, and return the whole table after the repair."""
+    refresh_campaign_delivery_table(spark, data_dir, dest, as_of, since=since)
+    return refresh.read_daily_table(spark, dest)
+
+
 def refresh_campaign_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the campaign-delivery table into a fresh folder and return its rows."""
     result = refresh_campaign_delivery_table(spark, data_dir,
