@@ -129,3 +129,25 @@ def test_refresh_all_writes_seven_outputs_and_rerun_writes_nothing(spark):
     for name in ("campaign_delivery", "visits_comparison", "true_visits_us", "true_visits_ca"):
         assert again[name]["first_day"] is None
         assert again[name]["rows"] == report[name]["rows"]
+
+
+def test_written_days_are_registered_in_the_catalog(spark):
+    path = f"{_fresh('catalog')}/t"
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-06", "2024-03-05",
+                                register_as="daily_values")
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-08", "2024-03-05",
+                                register_as="daily_values")
+    assert spark.table("daily_values").count() == 3
+    assert spark.sql("SHOW PARTITIONS daily_values").count() == 3
+
+
+def test_orc_and_catalog_sources_read_like_parquet(spark, small_dir):
+    from visitwatch.sources import read_table
+    folder = _fresh("orc")
+    spark.read.parquet(os.path.join(small_dir, "publishers.parquet")).write.orc(
+        os.path.join(folder, "publishers.orc"))
+    orc = read_table(spark, folder, "publishers", fmt="orc")
+    parquet = read_table(spark, small_dir, "publishers")
+    assert orc.exceptAll(parquet).count() == 0 and orc.count() == parquet.count()
+    parquet.createOrReplaceTempView("publishers_view")
+    assert read_table(spark, "", "publishers_view", fmt="catalog").count() == parquet.count()
