@@ -29,15 +29,17 @@ def kept_visits(true_visits: DataFrame, countries: Sequence[str] | None = COUNTR
     ``start``/``end`` (inclusive ISO days) become text bounds on ``hour_local`` so they reach
     the Parquet scan. ``countries=None`` keeps every country.
     """
-    rows = true_visits.where(is_well_formed_hour("hour_local"))
+    rows = true_visits.where((F.col("is_employee") == 0) & (F.col("is_open") == 1)
+                             & F.col("proximity_mode").isNotNull()
+                             & (F.col("proximity_mode") != "NA"))
     if countries is not None:
         rows = rows.where(F.col("country").isin(*countries))
     if start is not None:
         rows = rows.where(F.col("hour_local") >= f"{start} 00")
     if end is not None:
         rows = rows.where(F.col("hour_local") <= f"{end} 23")
-    return rows.where((F.col("is_employee") == 0) & (F.col("is_open") == 1)
-                      & F.col("proximity_mode").isNotNull() & (F.col("proximity_mode") != "NA"))
+    # The pattern test is the costly predicate, so it runs after the cheap ones.
+    return rows.where(is_well_formed_hour("hour_local"))
 
 
 def sighting_publishers(visits: DataFrame, publishers: DataFrame,

@@ -93,22 +93,31 @@ def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: st
 def refresh_daily_true_visits_tables(spark: SparkSession, data_dir: str, dest_root: str,
                                      as_of: str = AS_OF, first_day: str = VISITS_FIRST_DAY
                                      ) -> dict[str, refresh.RefreshResult]:
-    """Catch one daily true-visit table per country (``dest_root/<country>``) up to the day
-    the country's visit job logged exactly 24 rows."""
+    """Catch one daily true-visit table per country (``dest_root/country=<c>``) up to the
+    day the country's visit job logged exactly 24 rows.
+
+    Both countries' pending days come from one scan of the sightings and one write.
+    """
     t = tables(spark, data_dir)
     ready = (freshness.latest_complete_day(t.status_log,
                                            {c: (k,) for c, k in COUNTRY_KEYS.items()}, as_of)
              .collect())
     ready_by_country = {r["component"]: r["latest_day"] for r in ready}
-    results = {}
-    for country in COUNTRY_KEYS:
-        def build(first: date, last: date, country=country) -> DataFrame:
-            return visits.daily_true_visits(t.true_visits, t.publishers, (country,),
-                                            str(first), str(last))
 
-        results[country] = refresh.refresh_daily_table(
-            spark, f"{dest_root}/{country}", build, ready_by_country.get(country), first_day)
-    return results
+    def build(ranges: dict) -> DataFrame:
+        start = min(first for first, _ in ranges.values())
+        end = max(last for _, last in ranges.values())
+        daily = visits.daily_true_visits(t.true_visits, t.publishers, tuple(ranges),
+                                         str(start), str(end))
+        wanted = None
+        for country, (first, last) in ranges.items():
+            cond = (F.col("country") == country) & F.col("date").between(F.lit(first),
+                                                                          F.lit(last))
+            wanted = cond if wanted is None else wanted | cond
+        return daily.where(wanted)
+
+    return refresh.refresh_keyed_daily_tables(spark, dest_root, "country", build,
+                                              ready_by_country, first_day)
 
 
 def comparison_ready_day(spark: SparkSession, data_dir: str) -> date | None:
@@ -167,14 +176,21 @@ def refresh_campaign_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_written(spark, result, empty)
 
 
+def read_daily_true_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the per-country daily true-visit tables under ``root``."""
+    rows = refresh.read_daily_table(spark, root)
+    return rows.select("country", "date", "true_visit_total", "true_visit_ap",
+                       "true_visit_dp")
+
+
 def refresh_daily_true_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-country daily true-visit tables and return their rows."""
     root = new_run_dir(spark, "true_visits")
     results = refresh_daily_true_visits_tables(spark, data_dir, root)
-    t = tables(spark, data_dir)
-    empty = visits.daily_true_visits(t.true_visits, t.publishers)
-    parts = [_read_written(spark, r, empty) for r in results.values()]
-    return parts[0].unionByName(parts[1])
+    if not any(r.wrote for r in results.values()):
+        t = tables(spark, data_dir)
+        return visits.daily_true_visits(t.true_visits, t.publishers).limit(0)
+    return read_daily_true_visits(spark, root)
 
 
 def refresh_visits_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
