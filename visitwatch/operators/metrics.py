@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,16 +39,17 @@ def visit_breakdown(comparison: DataFrame) -> DataFrame:
         "offline_visits", "online_visits", "diff", "deviation")
 
 
-def visit_spikes(comparison: DataFrame, days: int = 7, factor: float = 2.0) -> DataFrame:
-    """Tenant-days whose offline visits exceed ``factor`` times the mean of the tenant's
+def visit_spikes(comparison: DataFrame, keys: Sequence[str] = ("tenant_id",), days: int = 7,
+                 factor: float = 2.0) -> DataFrame:
+    """Days whose offline visits exceed ``factor`` times the mean of the same ``keys``'
     preceding ``days`` calendar days that have data (no history, no spike).
 
-    The window runs over the per-tenant daily totals, at most one row per tenant and day.
+    The window runs over the daily totals per key, at most one row per key and day.
     """
-    daily = (comparison.groupBy("tenant_id", F.col("visit_date").try_cast("date")
+    daily = (comparison.groupBy(*keys, F.col("visit_date").try_cast("date")
                                 .alias("visit_date"))
              .agg(F.sum("offline_visits").alias("offline_visits")))
-    w = (Window.partitionBy("tenant_id").orderBy(F.unix_date("visit_date"))
+    w = (Window.partitionBy(*keys).orderBy(F.unix_date("visit_date"))
          .rangeBetween(-days, -1))
     baseline = F.avg("offline_visits").over(w)
     return (daily.withColumn("baseline", baseline)
