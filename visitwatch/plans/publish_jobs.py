@@ -8,6 +8,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from visitwatch.session import new_run_dir
 from visitwatch.sources.tables import INPUT_TABLES, assert_valid_inputs
 from visitwatch.sources.tables import validate_input_tables as check
 
+log = logging.getLogger(__name__)
+
 COUNTRY_KEYS = {"us": "visits_us", "ca": "visits_ca"}
 
 REFRESH_CAMPAIGN_DELIVERY_SQL = CAMPAIGN_DELIVERY_SQL
@@ -210,23 +213,28 @@ def refresh_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_enrolled_accounts(spark: SparkSession, data_dir: str,
                               dest: str | None = None) -> DataFrame:
-    """Replace the enrolled-accounts snapshot (gzip Parquet) and return it.
-
-    The number of enrolled rollout rows is reported by :func:`cohort_counts`.
-    """
+    """Replace the enrolled-accounts snapshot (gzip Parquet) and return it, reporting the
+    number of enrolled rollout rows (before any join) in the log."""
     t = tables(spark, data_dir)
     rows = accounts.enrolled_accounts(t.account_rollout, t.campaigns, t.ad_delivery,
                                       ENROLLED_SINCE, AS_OF)
-    return refresh.publish_snapshot(rows, dest or new_run_dir(spark, "enrolled_accounts"))
+    out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "enrolled_accounts"))
+    enrolled = t.account_rollout.where(F.col("rollout_date").isNotNull()).count()
+    log.info("enrolled-accounts snapshot published: %d enrolled rollout rows", enrolled)
+    return out
 
 
 def publish_default_enabled_accounts(spark: SparkSession, data_dir: str,
                                      dest: str | None = None) -> DataFrame:
-    """Replace the default-enabled snapshot (gzip Parquet) and return it."""
+    """Replace the default-enabled snapshot (gzip Parquet) and return it, reporting the
+    number of distinct accounts in the log."""
     t = tables(spark, data_dir)
     rows = accounts.default_enabled_accounts(t.account_rollout, t.campaigns,
                                              DEFAULT_ENABLED_SINCE, AS_OF)
-    return refresh.publish_snapshot(rows, dest or new_run_dir(spark, "default_enabled"))
+    out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "default_enabled"))
+    n = out.agg(F.count_distinct("account_id")).first()[0]
+    log.info("default-enabled snapshot published: %d distinct accounts", n)
+    return out
 
 
 def quarantine_malformed_visits(spark: SparkSession, data_dir: str,
