@@ -21,9 +21,10 @@ def _with_deviation(df: DataFrame) -> DataFrame:
                                             / F.col("online_visits"))))
 
 
-def visit_trend(comparison: DataFrame) -> DataFrame:
-    """Daily offline and online totals, their difference and relative deviation."""
-    return _with_deviation(comparison.groupBy("visit_date").agg(*_feed_totals()))
+def visit_trend(comparison: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Daily offline and online totals, their difference and relative deviation, optionally
+    broken down by ``keys`` (such as the sales channel)."""
+    return _with_deviation(comparison.groupBy("visit_date", *keys).agg(*_feed_totals()))
 
 
 def visit_breakdown(comparison: DataFrame) -> DataFrame:
@@ -89,6 +90,23 @@ def adoption_rate(campaign_delivery: DataFrame, campaigns: DataFrame,
             .withColumn("rate", F.col("adopted") / F.col("campaigns")))
 
 
+def tenant_adoption_rate(campaign_delivery: DataFrame, campaigns: DataFrame,
+                         adoption: DataFrame) -> DataFrame:
+    """Per delivery day and tenant, the share of the tenant's delivering campaigns whose
+    account had adopted by then (a campaign counts under each of its tenants)."""
+    campaign_adoption = (campaigns.select("campaign_id", "account_id")
+                         .join(adoption, "account_id")
+                         .groupBy("campaign_id").agg(F.min("adoption_day").alias("adopted_on")))
+    tenants = campaigns.select("campaign_id", "tenant_id").distinct()
+    delivering = (campaign_delivery.select("date", "campaign_id").distinct()
+                  .join(tenants, "campaign_id"))
+    joined = delivering.join(campaign_adoption, "campaign_id", "left")
+    return (joined.groupBy("date", "tenant_id")
+            .agg(F.count(F.lit(1)).alias("campaigns"),
+                 F.count_if(F.col("adopted_on") <= F.col("date")).alias("adopted"))
+            .withColumn("rate", F.col("adopted") / F.col("campaigns")))
+
+
 def cohort_visit_comparison(comparison: DataFrame, enrolled: DataFrame,
                             default_enabled: DataFrame) -> DataFrame:
     """Offline and online visits per day split by account cohort.

@@ -82,6 +82,23 @@ SELECT dd.date, CAST(COUNT(*) AS BIGINT) AS campaigns,
        COUNT(*) FILTER (WHERE ca.adopted_on <= dd.date) / COUNT(*) AS rate
 FROM dd LEFT JOIN ca ON ca.campaign_id = dd.campaign_id GROUP BY dd.date"""
 
+TENANT_ADOPTION_RATE_SQL = f"""
+WITH cd AS ({CAMPAIGN_DELIVERY_SQL}),
+adopt AS (SELECT account_id, min(rollout_date) AS day FROM (
+              SELECT account_id, rollout_date FROM ({PUBLISH_ENROLLED_ACCOUNTS_SQL})
+              UNION ALL
+              SELECT account_id, rollout_date FROM ({PUBLISH_DEFAULT_ENABLED_ACCOUNTS_SQL}))
+          GROUP BY 1),
+ca AS (SELECT c.campaign_id, min(a.day) AS adopted_on
+       FROM campaigns c JOIN adopt a ON a.account_id = c.account_id GROUP BY 1),
+ct AS (SELECT DISTINCT campaign_id, tenant_id FROM campaigns),
+dd AS (SELECT DISTINCT cd.date, cd.campaign_id, ct.tenant_id
+       FROM cd JOIN ct ON ct.campaign_id = cd.campaign_id)
+SELECT dd.date, dd.tenant_id, CAST(COUNT(*) AS BIGINT) AS campaigns,
+       CAST(COUNT(*) FILTER (WHERE ca.adopted_on <= dd.date) AS BIGINT) AS adopted,
+       COUNT(*) FILTER (WHERE ca.adopted_on <= dd.date) / COUNT(*) AS rate
+FROM dd LEFT JOIN ca ON ca.campaign_id = dd.campaign_id GROUP BY dd.date, dd.tenant_id"""
+
 COHORT_VISIT_COMPARISON_SQL = f"""
 WITH c AS ({VISITS_COMPARISON_SQL}),
 e AS (SELECT DISTINCT account_id FROM ({PUBLISH_ENROLLED_ACCOUNTS_SQL})),
@@ -140,6 +157,14 @@ def adoption_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tables(spark, data_dir).campaigns, adoption)
 
 
+def tenant_adoption_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day and tenant, the share of delivering campaigns already adopted."""
+    adoption = accounts.account_adoption_day(enrolled_accounts(spark, data_dir),
+                                             default_enabled_accounts(spark, data_dir))
+    return metrics.tenant_adoption_rate(campaign_delivery(spark, data_dir),
+                                        tables(spark, data_dir).campaigns, adoption)
+
+
 def cohort_visit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offline and online visits per day by account cohort."""
     return metrics.cohort_visit_comparison(visits_comparison(spark, data_dir),

@@ -269,3 +269,19 @@ def visit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_deviation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ten campaigns whose feeds differ most."""
     return metrics.campaign_deviation_ranking(visits_comparison(spark, data_dir))
+
+
+BUSINESS_LINE_VISIT_TREND_SQL = f"""
+WITH c AS ({VISITS_COMPARISON_SQL})
+SELECT visit_date, business_line, CAST(SUM(offline_visits) AS BIGINT) AS offline_visits,
+       CAST(COALESCE(SUM(online_visits), 0) AS BIGINT) AS online_visits,
+       CAST(SUM(offline_visits) - COALESCE(SUM(online_visits), 0) AS BIGINT) AS diff,
+       CASE WHEN COALESCE(SUM(online_visits), 0) = 0 THEN NULL
+            ELSE (SUM(offline_visits) - COALESCE(SUM(online_visits), 0))::DOUBLE
+                 / SUM(online_visits)::DOUBLE END AS deviation
+FROM c GROUP BY visit_date, business_line"""
+
+
+def business_line_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend per sales channel, to see whether a channel drives a deviation."""
+    return metrics.visit_trend(visits_comparison(spark, data_dir), keys=("business_line",))
