@@ -191,3 +191,15 @@ def test_odd_tables_run_through_the_estimates(spark):
     odd = os.path.join(data_root(), "odd")
     assert visit_jobs.approx_hourly_true_visits(spark, odd).count() > 0
     assert visit_jobs.device_place_clusters(spark, odd).count() > 0
+
+
+def test_clusters_settle_on_a_long_chain(spark):
+    import random
+    ids = [f"u{i:04d}" for i in range(150)]
+    random.Random(7).shuffle(ids)
+    edges = ([(ids[i], f"p{i}") for i in range(len(ids))]
+             + [(ids[i + 1], f"p{i}") for i in range(len(ids) - 1)])
+    df = spark.createDataFrame(edges, "uid string, poi_hash string")
+    got = {r["uid"]: (r["cluster"], r["cluster_devices"], r["cluster_places"])
+           for r in graph.connected_device_clusters(df).collect()}
+    assert got == _union_find(edges)

@@ -1,11 +1,15 @@
 """Connected clusters of devices linked through shared places.
 
 The graph has one node per device and per place and an edge for every device seen at a
-place. Clusters are found by min-label propagation: every device starts with its own id as
-label; each round a place takes the smallest label of its devices and a device the smallest
-label of its places, then labels jump to their label's label (path halving). A round is two
-joins and two aggregations with map-side combining, so a place shared by a third of all
-devices is reduced before its shuffle. Labels are checkpointed to the shared folder every
+place. Components are found with the alternating large-star / small-star contraction
+(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014): each round
+is two aggregations and two joins over the edge list and reconnects every node towards
+the smallest node it can see, until the graph is a forest of stars whose centres are the
+component minima. Rounds grow with the logarithm of the component size, not its diameter.
+
+Device ids are prefixed ``0`` and places ``1``, so the smallest node of a component is its
+smallest device id. Aggregations combine map-side, so a place shared by a third of all
+devices is reduced before its shuffle; edges are checkpointed to the shared folder every
 round, which cuts the lineage and lets a lost executor recompute only the current round.
 """
 
@@ -17,36 +21,50 @@ from pyspark.sql import functions as F
 from visitwatch.session import shared_work_dir
 
 
-def connected_device_clusters(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per device: ``cluster`` (smallest device id in its component), and the
-    numbers of devices and places in that component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to the smallest node of its neighbourhood."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of those neighbours."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = (edges.join(smallest, "a").where(F.col("b") != F.col("m"))
+             .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_device_clusters(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """One row per device: ``cluster`` (smallest device id of its component in binary
+    order) and the numbers of devices and places in that component.
 
-    ``edges`` holds distinct ``(uid, poi_hash)`` pairs without NULLs. Raises if the labels
-    have not settled after ``max_rounds`` rounds rather than return partial clusters.
+    ``edges`` holds ``(uid, poi_hash)`` pairs without NULLs. Raises if the contraction has
+    not settled after ``max_rounds`` rounds rather than return partial clusters.
     """
-    spark = edges.sparkSession
-    shared_work_dir(spark)
-    edges = edges.select("uid", "poi_hash").distinct().checkpoint()
-    labels = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
+    shared_work_dir(edges.sparkSession)
+    graph = (edges.select(F.concat(F.lit("1"), "poi_hash").alias("a"),
+                          F.concat(F.lit("0"), "uid").alias("b"))
+             .distinct().checkpoint())
     for _ in range(max_rounds):
-        place = (edges.join(labels, "uid").groupBy("poi_hash")
-                 .agg(F.min("label").alias("label")))
-        device = (edges.join(place, "poi_hash").groupBy("uid")
-                  .agg(F.min("label").alias("label")))
-        hop = device.select(F.col("uid").alias("label"), F.col("label").alias("label2"))
-        jumped = (device.join(hop, "label", "left")
-                  .select("uid", F.least("label", F.coalesce("label2", "label"))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "uid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        nxt = _small_star(_large_star(graph)).checkpoint()
+        settled = (nxt.exceptAll(graph).limit(1).count() == 0
+                   and graph.exceptAll(nxt).limit(1).count() == 0)
+        graph = nxt
+        if settled:
             break
     else:
         raise RuntimeError(f"device clusters did not settle in {max_rounds} rounds")
-    devices = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_devices"))
-    places = (edges.join(labels, "uid").select("poi_hash", "label").distinct()
-              .groupBy("label").agg(F.count(F.lit(1)).alias("cluster_places")))
-    return (labels.join(devices, "label").join(places, "label")
-            .select("uid", F.col("label").alias("cluster"), "cluster_devices",
-                    "cluster_places"))
+    # A star forest: every node but a centre has one edge, to its component's centre.
+    centres = graph.select(F.col("b").alias("a")).distinct().withColumn("b", F.col("a"))
+    members = graph.unionByName(centres).distinct()
+    sizes = members.groupBy("b").agg(
+        F.count_if(F.col("a").startswith("0")).alias("cluster_devices"),
+        F.count_if(F.col("a").startswith("1")).alias("cluster_places"))
+    return (members.where(F.col("a").startswith("0")).join(sizes, "b")
+            .select(F.substring("a", 2, 1 << 30).alias("uid"),
+                    F.substring("b", 2, 1 << 30).alias("cluster"),
+                    "cluster_devices", "cluster_places"))
