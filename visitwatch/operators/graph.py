@@ -49,11 +49,13 @@ def connected_device_clusters(edges: DataFrame, max_rounds: int = 60) -> DataFra
     graph = (edges.select(F.concat(F.lit("1"), "poi_hash").alias("a"),
                           F.concat(F.lit("0"), "uid").alias("b"))
              .distinct().checkpoint())
+    size = graph.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(graph)).checkpoint()
-        settled = (nxt.exceptAll(graph).limit(1).count() == 0
-                   and graph.exceptAll(nxt).limit(1).count() == 0)
-        graph = nxt
+        nxt_size = nxt.count()
+        # Both are sets, so equal sizes and one inclusion mean the round changed nothing.
+        settled = nxt_size == size and nxt.exceptAll(graph).limit(1).count() == 0
+        graph, size = nxt, nxt_size
         if settled:
             break
     else:
