@@ -8,7 +8,6 @@ against them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitwatch.functions import MEASURED_EXPOSURE, business_line_label
 from visitwatch.operators import attribution, feeds, metrics

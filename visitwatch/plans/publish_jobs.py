@@ -22,7 +22,7 @@ from visitwatch.plans.account_jobs import (
 )
 from visitwatch.plans.attribution_jobs import VISITS_COMPARISON_SQL
 from visitwatch.plans.delivery_jobs import CAMPAIGN_DELIVERY_SQL, delivery_ready_day
-from visitwatch.plans.freshness_jobs import STATUS_SNAPSHOT_SQL
+from visitwatch.plans.freshness_jobs import _BDAY, STATUS_SNAPSHOT_SQL
 from visitwatch.plans.tables import (
     AS_OF,
     DEFAULT_ENABLED_SINCE,
@@ -43,11 +43,8 @@ COUNTRY_KEYS = {"us": "visits_us", "ca": "visits_ca"}
 REFRESH_CAMPAIGN_DELIVERY_SQL = CAMPAIGN_DELIVERY_SQL
 REFRESH_VISITS_COMPARISON_SQL = VISITS_COMPARISON_SQL
 REFRESH_STATUS_SNAPSHOT_SQL = STATUS_SNAPSHOT_SQL
-PUBLISH_ENROLLED_ACCOUNTS_SQL = PUBLISH_ENROLLED_ACCOUNTS_SQL
-PUBLISH_DEFAULT_ENABLED_ACCOUNTS_SQL = PUBLISH_DEFAULT_ENABLED_ACCOUNTS_SQL
-
-_BDAY = ("try_cast(CAST(year AS VARCHAR) || '-' || CAST(month AS VARCHAR) || '-' "
-         "|| CAST(day AS VARCHAR) AS DATE)")
+__all__ = ["PUBLISH_DEFAULT_ENABLED_ACCOUNTS_SQL", "PUBLISH_ENROLLED_ACCOUNTS_SQL",
+           "QUARANTINE_MALFORMED_VISITS_SQL"]
 
 
 def _country_ready_sql(key: str) -> str:

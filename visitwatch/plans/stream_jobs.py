@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitwatch.plans.freshness_jobs import _BDAY
 from visitwatch.plans.tables import tables
 from visitwatch.plans.visit_jobs import _EXPLODED
 from visitwatch.session import new_run_dir
 from visitwatch.streaming import streams
 
 _COUNTED = "lag_bucket_id IS NOT NULL AND lag_bucket_id NOT IN ('-1', '7', '8')"
-_BDAY = ("try_cast(CAST(year AS VARCHAR) || '-' || CAST(month AS VARCHAR) || '-' "
-         "|| CAST(day AS VARCHAR) AS DATE)")
 
 STREAMING_CAMPAIGN_IMPRESSIONS_SQL = """
 SELECT campaign_id, date, CAST(SUM(ad_impression) AS BIGINT) AS impressions,
