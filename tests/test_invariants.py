@@ -95,3 +95,32 @@ def test_visit_spikes_flags_against_preceding_week(spark):
     assert got[d("2024-03-01")] == (None, False)
     assert got[d("2024-03-04")] == (10.0, True)
     assert got[d("2024-03-20")] == (None, False)
+
+
+def test_windows_are_partitioned(spark, sf_dir):
+    from visitwatch.plans import model_jobs
+    for job in (attribution_jobs.visit_spikes, attribution_jobs.campaign_deviation_ranking,
+                visit_jobs.top_places_daily, model_jobs.learned_visit_anomalies):
+        assert "SinglePartition" not in _plan(job(spark, sf_dir))
+
+
+def test_refresh_job_count_does_not_grow_with_pending_days(spark):
+    import tempfile
+    from datetime import timedelta
+
+    from visitwatch.plans import refresh
+
+    def build(first, last):
+        days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+        return spark.createDataFrame([(x, 1) for x in days], "date date, value int")
+
+    counts = []
+    for n_days in (2, 12):
+        path = f"{tempfile.mkdtemp(prefix='visitwatch-jobs-')}/t"
+        group = f"refresh-{n_days}"
+        spark.sparkContext.setJobGroup(group, "refresh job count")
+        last = d("2024-03-01") + timedelta(days=n_days - 1)
+        refresh.refresh_daily_table(spark, path, build, last, "2024-03-01")
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("default", "")
+    assert counts[0] == counts[1]
