@@ -108,12 +108,13 @@ def approx_top_places(true_visits: DataFrame, countries: Sequence[str] = COUNTRI
                       min_share: float = 0.01) -> DataFrame:
     """Places holding at least ``min_share`` of their country's kept sightings.
 
-    Counting kept rows per place is one aggregation with map-side combining, so it is
-    computed exactly: ``est_rows`` is the exact count and no place below the share appears.
+    Counting kept rows per place is one pass with map-side combining, so it is computed
+    exactly: ``est_rows`` is the exact count and no place below the share appears. Country
+    totals are summed from the per-place counts, so the sightings are scanned once.
     """
     kept = kept_visits(true_visits, countries).where(F.col("poi_hash").isNotNull())
     per_place = kept.groupBy("country", "poi_hash").agg(F.count(F.lit(1)).alias("est_rows"))
-    totals = kept.groupBy("country").agg(F.count(F.lit(1)).alias("country_rows"))
+    totals = per_place.groupBy("country").agg(F.sum("est_rows").alias("country_rows"))
     # totals holds one row per country.
     return (per_place.join(F.broadcast(totals), "country")
             .where(F.col("est_rows") >= F.lit(min_share) * F.col("country_rows"))

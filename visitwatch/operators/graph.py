@@ -26,8 +26,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Repeated edges are left for the small-star step, which removes them in its own shuffle.
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
