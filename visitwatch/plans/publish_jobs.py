@@ -9,6 +9,7 @@ what they wrote, read back.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,33 +244,50 @@ def quarantine_malformed_visits(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF
-                ) -> DataFrame:
+def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_OF,
+                parallel_outputs: int = 4) -> DataFrame:
     """Refresh all seven outputs under ``root`` in one application and report each one.
 
     Inputs are validated first, so a missing or mistyped column stops the run before any
-    write. Returns one row per output: its path, the days written (NULL when up to date)
-    and its row count after the run.
+    write. No output feeds another, so up to ``parallel_outputs`` of them are submitted
+    concurrently and share the cluster. Returns one row per output: its path, the days
+    written (NULL when up to date) and its row count after the run.
     """
     t = tables(spark, data_dir)
     assert_valid_inputs(check(spark, {name: t[name] for name in INPUT_TABLES}))
-    report = []
-    result = refresh_campaign_delivery_table(spark, data_dir, f"{root}/campaign_delivery",
-                                             as_of)
-    report.append(("campaign_delivery", result.path, result.first_day, result.last_day))
-    write_status_snapshot(spark, data_dir, f"{root}/status", as_of)
-    report.append(("status", f"{root}/status", date.fromisoformat(as_of),
-                   date.fromisoformat(as_of)))
-    result = refresh_visits_comparison_table(spark, data_dir, f"{root}/visits_comparison")
-    report.append(("visits_comparison", result.path, result.first_day, result.last_day))
-    for country, result in refresh_daily_true_visits_tables(
-            spark, data_dir, f"{root}/true_visits", as_of).items():
-        report.append((f"true_visits_{country}", result.path, result.first_day,
-                       result.last_day))
-    publish_enrolled_accounts(spark, data_dir, f"{root}/enrolled_accounts")
-    report.append(("enrolled_accounts", f"{root}/enrolled_accounts", None, None))
-    publish_default_enabled_accounts(spark, data_dir, f"{root}/default_enabled_accounts")
-    report.append(("default_enabled_accounts", f"{root}/default_enabled_accounts", None, None))
+    run_day = date.fromisoformat(as_of)
+
+    def delivery_output():
+        r = refresh_campaign_delivery_table(spark, data_dir, f"{root}/campaign_delivery",
+                                            as_of)
+        return [("campaign_delivery", r.path, r.first_day, r.last_day)]
+
+    def status_output():
+        write_status_snapshot(spark, data_dir, f"{root}/status", as_of)
+        return [("status", f"{root}/status", run_day, run_day)]
+
+    def comparison_output():
+        r = refresh_visits_comparison_table(spark, data_dir, f"{root}/visits_comparison")
+        return [("visits_comparison", r.path, r.first_day, r.last_day)]
+
+    def visits_output():
+        results = refresh_daily_true_visits_tables(spark, data_dir, f"{root}/true_visits",
+                                                   as_of)
+        return [(f"true_visits_{c}", r.path, r.first_day, r.last_day)
+                for c, r in results.items()]
+
+    def enrolled_output():
+        publish_enrolled_accounts(spark, data_dir, f"{root}/enrolled_accounts")
+        return [("enrolled_accounts", f"{root}/enrolled_accounts", None, None)]
+
+    def default_output():
+        publish_default_enabled_accounts(spark, data_dir, f"{root}/default_enabled_accounts")
+        return [("default_enabled_accounts", f"{root}/default_enabled_accounts", None, None)]
+
+    steps = [delivery_output, status_output, comparison_output, visits_output,
+             enrolled_output, default_output]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
+        report = [row for rows in pool.map(lambda step: step(), steps) for row in rows]
     summary = spark.createDataFrame(report, "output string, path string, first_day date, "
                                             "last_day date")
     counts = None
@@ -277,6 +295,7 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_O
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(output).alias("output"), "rows")
         counts = part if counts is None else counts.unionByName(part)
+    # counts holds one row per output.
     return summary.join(F.broadcast(counts), "output", "left")
 
 
