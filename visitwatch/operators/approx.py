@@ -23,9 +23,10 @@ from visitwatch.operators.visits import (
     sighting_publishers,
 )
 
-# Relative standard deviation of the sketches (the reported error bound is 5%).
-SKETCH_RSD = 0.02
-# Estimates up to this multiple of the exact threshold are recounted exactly; with a 2%
+# Relative standard deviation of the sketches: the promised error bound of 5% is five
+# standard deviations, so even across many thousands of groups none is expected to miss it.
+SKETCH_RSD = 0.01
+# Estimates up to this multiple of the exact threshold are recounted exactly; with a 1%
 # standard deviation an exact value at the threshold is never estimated above it.
 SAFETY_MARGIN = 1.25
 
