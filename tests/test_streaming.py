@@ -72,11 +72,12 @@ def test_hourly_stream_emits_each_hour_once(spark, sf_dir):
     _land(late, folder, "files/part2")
     live = streams.on_time_sightings(streams.table_stream(spark, f"{src}/*", "true_visits"),
                                      publishers)
-    streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/ck")
+    open_from = streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/ck")
     emitted = spark.read.parquet(f"{run}/out")
-    assert emitted.count() > 0
+    assert emitted.count() > 0 and open_from is not None
+    assert emitted.where(F.col("hour_local") > open_from).count() == 0
     finished = streams.on_time_sightings(spark.read.parquet(f"{src}/*"), publishers)
-    streams.drain_hourly_true_visits(finished, f"{run}/out")
+    streams.drain_hourly_true_visits(finished, f"{run}/out", open_from)
     out = streams.read_hourly_true_visits(spark, f"{run}/out")
     assert out.groupBy("country", "hour_local").count().where("count > 1").count() == 0
     assert_same(out, sf_dir, stream_jobs.STREAMING_HOURLY_TRUE_VISITS_SQL)

@@ -87,7 +87,7 @@ def streaming_hourly_true_visits(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "stream_true_visits")
     publishers = tables(spark, data_dir).publishers
     live = streams.on_time_sightings(_stream(spark, data_dir, "true_visits"), publishers)
-    streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/checkpoint")
+    open_from = streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/checkpoint")
     finished = streams.on_time_sightings(tables(spark, data_dir).true_visits, publishers)
-    streams.drain_hourly_true_visits(finished, f"{run}/out")
+    streams.drain_hourly_true_visits(finished, f"{run}/out", open_from)
     return streams.read_hourly_true_visits(spark, f"{run}/out")

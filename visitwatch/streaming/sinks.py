@@ -33,9 +33,11 @@ def latest_values(spark: SparkSession, path: str, keys: Sequence[str],
             .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]))
 
 
-def run_until_caught_up(writer) -> None:
-    """Start a stream that processes everything available, then stops; wait for it."""
+def run_until_caught_up(writer):
+    """Start a stream that processes everything available, then stops; wait for it and
+    return the finished query (its last progress holds the event-time watermark)."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query

@@ -7,6 +7,9 @@ stopped: rows already counted are not counted again and state is not lost.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -171,20 +174,34 @@ def hourly_true_visits_stream(sightings: DataFrame,
             .drop("window"))
 
 
-def run_hourly_true_visits(sightings: DataFrame, sink: str, checkpoint: str) -> None:
+def run_hourly_true_visits(sightings: DataFrame, sink: str, checkpoint: str) -> str | None:
+    """Process all available sightings; return the first hour that may still be open
+    (``YYYY-MM-DD HH`` on the session clock), or None before any watermark exists."""
     writer = (hourly_true_visits_stream(sightings).writeStream.outputMode("append")
               .foreachBatch(changes_sink(sink)).option("checkpointLocation", checkpoint))
-    run_until_caught_up(writer)
-
-
-def drain_hourly_true_visits(sightings: DataFrame, sink: str) -> None:
+    query = run_until_caught_up(writer)
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark or mark.startswith("1970-01-01"):
+        return None
+    zone = ZoneInfo(sightings.sparkSession.conf.get("spark.sql.session.timeZone"))
+    instant = datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    # Windows ending after the watermark are open; they start at most an hour before it.
+    return (instant.astimezone(zone) - timedelta(hours=1)).strftime("%Y-%m-%d %H")
+
+
+def drain_hourly_true_visits(sightings: DataFrame, sink: str,
+                             open_from: str | None = None) -> None:
     """Close every hour still open once a bounded input has fully arrived.
 
     Spark advances a watermark only with new data, so at the end of a finished input the
     last hours stay open. This computes exactly those hours (not yet in the sink) from the
-    same on-time rows and writes them once, as the final batch ``-1``.
+    same on-time rows and writes them once, as the final batch ``-1``. ``open_from`` (from
+    :func:`run_hourly_true_visits`) limits the pass to the open tail of the input.
     """
     spark = sightings.sparkSession
+    if open_from is not None:
+        sightings = sightings.where(F.col("hour_local") >= open_from)
     flag = F.col("is_data_partner")
     pairs = (sightings.groupBy("country", "hour_local", "uid", "poi_hash")
              .agg(F.bool_or(flag == 0).alias("ap"), F.bool_or(flag == 1).alias("dp")))
@@ -195,7 +212,8 @@ def drain_hourly_true_visits(sightings: DataFrame, sink: str) -> None:
     try:
         emitted = (spark.read.parquet(sink).where(F.col("batch_id") >= 0)
                    .select("country", "hour_local"))
-        hourly = hourly.join(emitted, ["country", "hour_local"], "left_anti")
+        # One row per country and hour of the calendar at most.
+        hourly = hourly.join(F.broadcast(emitted), ["country", "hour_local"], "left_anti")
     except AnalysisException:
         pass  # nothing emitted yet: every hour is still open
     changes_sink(sink)(hourly, -1)
