@@ -203,3 +203,19 @@ def test_clusters_settle_on_a_long_chain(spark):
     got = {r["uid"]: (r["cluster"], r["cluster_devices"], r["cluster_places"])
            for r in graph.connected_device_clusters(df).collect()}
     assert got == _union_find(edges)
+
+
+def test_hourly_sketch_path_for_a_large_hour(spark):
+    from tests.builders import publishers
+    from visitwatch.operators import approx
+    rows = [{"uid": f"u{i}" if i % 97 else None, "poi_hash": f"p{i % 3}",
+             "pub_id": [1] if i % 2 else [1, 2], "hour_local": "2024-03-01 10", "country": "us",
+             "is_employee": 0, "is_open": 1, "proximity_mode": "in_store"}
+            for i in range(6000)]
+    tv = table(spark, "true_visits", rows)
+    got = approx.approx_hourly_true_visits(tv, publishers(spark)).first()
+    exact_total = len({(r["uid"], r["poi_hash"]) for r in rows})
+    exact_dp = len({(r["uid"], r["poi_hash"]) for r in rows if 2 in r["pub_id"]})
+    assert abs(got["true_visit_total"] - exact_total) <= 0.05 * exact_total
+    assert abs(got["true_visit_ap"] - exact_total) <= 0.05 * exact_total
+    assert abs(got["true_visit_dp"] - exact_dp) <= 0.05 * exact_dp

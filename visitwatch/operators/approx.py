@@ -1,7 +1,7 @@
 """Approximate true-visit measures: sketches for large groups, exact counts for small ones.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), which keeps a fixed-size
-buffer per group and needs no shuffle of the distinct values. Small groups, where a
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay small while a
+group is small, merge map-side and need no shuffle of the distinct values. Small groups, where a
 relative error is most visible, are recounted exactly: a group whose estimate is at or
 below ``exact_below`` times a safety margin is recounted over its own rows only, so the
 exact pass touches a bounded share of the data.
@@ -23,26 +23,37 @@ from visitwatch.operators.visits import (
     sighting_publishers,
 )
 
-# Relative standard deviation of the sketches: the promised error bound of 5% is five
-# standard deviations, so even across many thousands of groups none is expected to miss it.
-SKETCH_RSD = 0.01
-# Estimates up to this multiple of the exact threshold are recounted exactly; with a 1%
-# standard deviation an exact value at the threshold is never estimated above it.
+# Estimates up to this multiple of the exact threshold are recounted exactly; with a 0.8%
+# standard error an exact value at the threshold is never estimated above it.
 SAFETY_MARGIN = 1.25
 
 
+# log2 of the number of sketch buckets: 2^14 buckets give a relative standard error of
+# about 0.8%, so the promised 5% bound is more than six standard errors away.
+SKETCH_LG_K = 14
+
+
+def _distinct_sketch(value):
+    """Mergeable distinct-count sketch; exact-sized (list mode) while a group is small."""
+    return F.hll_sketch_agg(value, SKETCH_LG_K)
+
+
 def _pair_key():
-    # NULL uid or place is a value of its own, distinct from any text.
-    return F.struct(F.col("uid").isNull(), F.coalesce("uid", F.lit("")),
-                    F.col("poi_hash").isNull(), F.coalesce("poi_hash", F.lit("")))
+    # A NULL device or place is a value of its own: each part is tagged with whether it is
+    # NULL and joined with a separator that cannot occur in the tag.
+    def part(c):
+        return F.concat(F.when(F.col(c).isNull(), "n").otherwise("v"),
+                        F.coalesce(F.col(c), F.lit("")))
+    return F.concat_ws("\u0000", part("uid"), part("poi_hash"))
 
 
 def approx_daily_unique_devices(true_visits: DataFrame, countries: Sequence[str] = COUNTRIES,
-                                exact_below: int = 1000, rsd: float = SKETCH_RSD) -> DataFrame:
+                                exact_below: int = 1000) -> DataFrame:
     """Estimated distinct devices per country and day, exact for small days."""
     kept = (kept_visits(true_visits, countries).where(F.col("uid").isNotNull())
             .select("country", hour_bucket_day("hour_local").alias("day"), "uid"))
-    est = kept.groupBy("country", "day").agg(F.approx_count_distinct("uid", rsd).alias("est"))
+    est = (kept.groupBy("country", "day").agg(_distinct_sketch("uid").alias("sketch"))
+           .select("country", "day", F.hll_sketch_estimate("sketch").alias("est")))
     small = est.where(F.col("est") <= exact_below * SAFETY_MARGIN).select("country", "day")
     # small holds at most one row per country and day, a bound set by the calendar.
     exact = (kept.join(F.broadcast(small), ["country", "day"], "left_semi")
@@ -54,8 +65,7 @@ def approx_daily_unique_devices(true_visits: DataFrame, countries: Sequence[str]
 
 def approx_hourly_true_visits(true_visits: DataFrame, publishers: DataFrame,
                               countries: Sequence[str] = COUNTRIES, start: str | None = None,
-                              end: str | None = None, exact_below: int = 1000,
-                              rsd: float = SKETCH_RSD) -> DataFrame:
+                              end: str | None = None, exact_below: int = 1000) -> DataFrame:
     """Estimated hourly true visits and partner splits, exact for hours with small counts.
 
     A pair counts in the partner split when any of its known publishers has that flag, so
@@ -65,10 +75,13 @@ def approx_hourly_true_visits(true_visits: DataFrame, publishers: DataFrame,
     kept = kept_visits(true_visits, countries, start, end)
     rows = sighting_publishers(kept, publishers, ["country", "hour_local", "uid", "poi_hash"])
     flag = F.col("is_data_partner")
-    est = rows.groupBy("country", "hour_local").agg(
-        F.approx_count_distinct(_pair_key(), rsd).alias("total"),
-        F.approx_count_distinct(F.when(flag == 0, _pair_key()), rsd).alias("ap"),
-        F.approx_count_distinct(F.when(flag == 1, _pair_key()), rsd).alias("dp"))
+    sketches = rows.groupBy("country", "hour_local").agg(
+        _distinct_sketch(_pair_key()).alias("total"),
+        _distinct_sketch(F.when(flag == 0, _pair_key())).alias("ap"),
+        _distinct_sketch(F.when(flag == 1, _pair_key())).alias("dp"))
+    est = sketches.select("country", "hour_local",
+                          *[F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).alias(c)
+                            for c in ("total", "ap", "dp")])
     limit = exact_below * SAFETY_MARGIN
     small = (est.where((F.col("total") <= limit) | (F.col("ap") <= limit)
                        | (F.col("dp") <= limit))
