@@ -16,7 +16,7 @@ def build_session(master: str = "local[*]", app_name: str = "visitwatch",
 
     Adaptive execution is on so Spark coalesces small shuffle partitions, splits skewed
     join partitions and turns joins into broadcasts only when the runtime size is small.
-    The web UI stays off.
+    Streaming state is kept in RocksDB. The web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -28,6 +28,11 @@ def build_session(master: str = "local[*]", app_name: str = "visitwatch",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Streaming state (running totals, open hours) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
