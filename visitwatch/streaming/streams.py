@@ -212,7 +212,9 @@ def drain_hourly_true_visits(sightings: DataFrame, sink: str,
     try:
         emitted = (spark.read.parquet(sink).where(F.col("batch_id") >= 0)
                    .select("country", "hour_local"))
-        # One row per country and hour of the calendar at most.
+        if open_from is not None:
+            emitted = emitted.where(F.col("hour_local") >= open_from)
+        # One row per country and hour of the calendar at most (of the open tail, when known).
         hourly = hourly.join(F.broadcast(emitted), ["country", "hour_local"], "left_anti")
     except AnalysisException:
         pass  # nothing emitted yet: every hour is still open
