@@ -151,3 +151,18 @@ def test_orc_and_catalog_sources_read_like_parquet(spark, small_dir):
     assert orc.exceptAll(parquet).count() == 0 and orc.count() == parquet.count()
     parquet.createOrReplaceTempView("publishers_view")
     assert read_table(spark, "", "publishers_view", fmt="catalog").count() == parquet.count()
+
+
+def test_repair_empties_a_day_that_lost_its_rows(spark):
+    path = f"{_fresh('emptied')}/t"
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-08", "2024-03-05")
+
+    def without_the_sixth(first, last):
+        days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+        return spark.createDataFrame([(x, 50) for x in days if x != d("2024-03-06")],
+                                     "date date, value int")
+
+    refresh.refresh_daily_table(spark, path, without_the_sixth, "2024-03-08", "2024-03-05",
+                                since="2024-03-06")
+    got = {r["date"]: r["value"] for r in refresh.read_daily_table(spark, path).collect()}
+    assert got == {d("2024-03-05"): 5, d("2024-03-07"): 50, d("2024-03-08"): 50}
