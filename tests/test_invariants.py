@@ -124,3 +124,17 @@ def test_refresh_job_count_does_not_grow_with_pending_days(spark):
         counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
     spark.sparkContext.setJobGroup("default", "")
     assert counts[0] == counts[1]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from tests.compare import assert_same
+    from visitwatch.plans import stream_jobs
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(visit_jobs.late_sighting_share(spark, sf_dir), sf_dir,
+                    visit_jobs.LATE_SIGHTING_SHARE_SQL)
+        assert_same(stream_jobs.streaming_hourly_true_visits(spark, sf_dir), sf_dir,
+                    stream_jobs.STREAMING_HOURLY_TRUE_VISITS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
