@@ -21,46 +21,75 @@ from pyspark.sql import functions as F
 from visitwatch.session import shared_work_dir
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+# A node with more than this share of all edges is hot. At most twice its inverse can be.
+HOT_SHARE = 0.002
+
+
+def _with_minimum(edges: DataFrame, node: str, smallest: DataFrame, hot_degree: float) -> DataFrame:
+    """Add to every edge the minimum ``m`` of its ``node``.
+
+    All edges of a node would meet in one task of a plain join. The minima of hot nodes, whose
+    number is bounded by ``HOT_SHARE``, are broadcast instead, so those edges stay where they are.
+    """
+    hot = F.broadcast(smallest.where(F.col("degree") > hot_degree).drop("degree"))
+    rest = smallest.where(F.col("degree") <= hot_degree).drop("degree")
+    return edges.join(hot, node).unionByName(
+        edges.join(hot, node, "left_anti").join(rest, node))
+
+
+def _large_star(edges: DataFrame, hot_degree: float) -> DataFrame:
     """Connect every node's larger neighbours to the smallest node of its neighbourhood."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"),
+                                     F.count("*").alias("degree"))
     # Repeated edges are left for the small-star step, which removes them in its own shuffle.
-    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    return (_with_minimum(both, "u", smallest, hot_degree).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: float) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of those neighbours."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = (edges.join(smallest, "a").where(F.col("b") != F.col("m"))
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree"))
+    moved = (_with_minimum(edges, "a", smallest, hot_degree).where(F.col("b") != F.col("m"))
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_device_clusters(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """One row per device: ``cluster`` (smallest device id of its component in binary
-    order) and the numbers of devices and places in that component.
+def star_forest(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """Connected components of the pairs ``(a, b)``: one row per node that is not the smallest
+    of its component, with that smallest node in ``b``.
 
-    ``edges`` holds ``(uid, poi_hash)`` pairs without NULLs. Raises if the contraction has
-    not settled after ``max_rounds`` rounds rather than return partial clusters.
+    Pairs may repeat and stand in either order; NULLs and loops are ignored. Raises if the
+    contraction has not settled after ``max_rounds`` rounds rather than return partial results.
     """
     shared_work_dir(edges.sparkSession)
-    graph = (edges.select(F.concat(F.lit("1"), "poi_hash").alias("a"),
-                          F.concat(F.lit("0"), "uid").alias("b"))
+    graph = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     size = graph.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(graph)).checkpoint()
+        if not size:
+            return graph
+        hot_degree = max(HOT_SHARE * size, 1000)
+        nxt = _small_star(_large_star(graph, hot_degree), hot_degree).checkpoint()
         nxt_size = nxt.count()
         # Both are sets, so equal sizes and one inclusion mean the round changed nothing.
         settled = nxt_size == size and nxt.exceptAll(graph).limit(1).count() == 0
         graph, size = nxt, nxt_size
         if settled:
-            break
-    else:
-        raise RuntimeError(f"device clusters did not settle in {max_rounds} rounds")
+            return graph
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def connected_device_clusters(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """One row per device: ``cluster`` (smallest device id of its component in binary
+    order) and the numbers of devices and places in that component.
+
+    ``edges`` holds ``(uid, poi_hash)`` pairs without NULLs.
+    """
+    graph = star_forest(edges.select(F.concat(F.lit("1"), "poi_hash").alias("a"),
+                                     F.concat(F.lit("0"), "uid").alias("b")), max_rounds)
     # A star forest: every node but a centre has one edge, to its component's centre.
     centres = graph.select(F.col("b").alias("a")).distinct().withColumn("b", F.col("a"))
     members = graph.unionByName(centres).distinct()
