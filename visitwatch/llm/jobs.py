@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitwatch.llm.pitman_yor import language_model_scores
+from visitwatch.llm.similar_texts import similar_documents
 from visitwatch.llm.tables import fold, read
 
 
@@ -13,3 +14,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from six of seven folds."""
     docs = read(spark, folder, "documents").withColumn("held_out", fold(7) == 2)
     return language_model_scores(docs)
+
+
+def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies and number of links of every document."""
+    return similar_documents(read(spark, folder, "documents")).drop("text_key")
