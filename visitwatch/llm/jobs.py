@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitwatch.llm.languages import identify_languages, learn_profiles
 from visitwatch.llm.pitman_yor import language_model_scores
 from visitwatch.llm.similar_texts import similar_documents
 from visitwatch.llm.tables import fold, read
@@ -19,3 +20,11 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return similar_documents(read(spark, folder, "documents")).drop("text_key")
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, with profiles learned from three of four folds."""
+    docs = read(spark, folder, "documents")
+    profiles = learn_profiles(docs.where(fold(4) != 2))
+    return (identify_languages(docs, profiles)
+            .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score"))
