@@ -5,10 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitwatch.llm.decontamination import contaminated_documents
 from visitwatch.llm.languages import identify_languages, learn_profiles
 from visitwatch.llm.pitman_yor import language_model_scores
+from visitwatch.llm.quality_rules import (
+    FEATURES,
+    STATISTICS,
+    judge,
+    learn_rules,
+    rule_features,
+    text_statistics,
+)
 from visitwatch.llm.similar_texts import similar_documents
 from visitwatch.llm.tables import fold, read
+from visitwatch.session import shared_work_dir
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +38,20 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = learn_profiles(docs.where(fold(4) != 2))
     return (identify_languages(docs, profiles)
             .select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the rules learned from ``labels`` keep it."""
+    shared_work_dir(spark)
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    features = (rule_features(text_statistics(docs)).select("doc_id", *STATISTICS, *FEATURES)
+                .checkpoint())
+    rules = learn_rules(features.join(read(spark, folder, "labels"), "doc_id"))
+    return judge(features, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "rule")
+
+
+def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain passages of the benchmark."""
+    return contaminated_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
