@@ -4,7 +4,9 @@ the result as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitwatch.llm.byte_pair_texts import decode_ids, encode_texts, ids_digest
 from visitwatch.llm.decontamination import contaminated_documents
 from visitwatch.llm.languages import identify_languages, learn_profiles
 from visitwatch.llm.pitman_yor import language_model_scores
@@ -18,7 +20,9 @@ from visitwatch.llm.quality_rules import (
 )
 from visitwatch.llm.similar_texts import similar_documents
 from visitwatch.llm.tables import fold, read
-from visitwatch.session import shared_work_dir
+from visitwatch.llm.token_files import token_checksums, token_starts, write_token_files
+from visitwatch.llm.vocabularies import vocabulary_file
+from visitwatch.session import new_run_dir, shared_work_dir
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +59,22 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain passages of the benchmark."""
     return contaminated_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents and describe every document from the files."""
+    path = new_run_dir(spark, "tokens")
+    write_token_files(read(spark, folder, "documents"), path,
+                      vocabulary_file("word_bpe_49k.json"))
+    return token_starts(spark, path).select("doc_id", "start").join(
+        token_checksums(spark, path), "doc_id")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, decode the ids, and return digests of both."""
+    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read(spark, folder, "documents"), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
