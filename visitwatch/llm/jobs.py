@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from visitwatch.llm.byte_pair_texts import decode_ids, encode_texts, ids_digest
 from visitwatch.llm.decontamination import contaminated_documents
 from visitwatch.llm.languages import identify_languages, learn_profiles
+from visitwatch.llm.page_text import extract_text
 from visitwatch.llm.pitman_yor import language_model_scores
 from visitwatch.llm.quality_rules import (
     FEATURES,
@@ -78,3 +79,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return extract_text(read(spark, folder, "pages"))

@@ -7,13 +7,14 @@ how far each n-gram is out of place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitwatch.llm.words import buffers, slices
 
@@ -113,9 +114,9 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
 
 
 def identify_languages(docs: DataFrame, profiles: dict[str, list[int]],
-                       size: int = PROFILE_SIZE) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``; only ``text`` is used to
-    predict.
+                       size: int = PROFILE_SIZE, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``lang_pred`` and ``score`` of every row of ``docs``, after the columns in ``keep``; only
+    ``text`` is used to predict. Columns of ``docs`` named like the results are left out.
 
     ``score`` is 1 for a ranking equal to the profile and 0 for one that shares nothing with it.
     A NULL text, one without letters, or an empty set of profiles gives ``und`` and 0. Equal
@@ -123,6 +124,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]],
     by one.
     """
     names = sorted(profiles)
+    keep = [name for name in keep if name not in ("lang_pred", "score")]
     known = np.unique(np.array([g for name in names for g in profiles[name]], np.int64))
     place = np.full((len(known) + 1, max(len(names), 1)), -1, np.int32)
     for i, name in enumerate(names):
@@ -144,11 +146,12 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]],
                 score = 1 - distance.min(1) / np.maximum(size * np.diff(edges), 1)
                 known_row = has_letter & bool(names)
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id"),
+                    **{name: part.column(name) for name in keep},
                     "lang_pred": pa.array([names[b] if ok else UNKNOWN for b, ok in
                                            zip(best, known_row, strict=True)], pa.string()),
                     "score": pa.array(np.where(known_row, score, 0.0))})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        local, f"doc_id {id_type}, lang_pred string, score double")
+    schema = T.StructType([docs.schema[name] for name in keep]
+                          + [T.StructField("lang_pred", T.StringType()),
+                             T.StructField("score", T.DoubleType())])
+    return docs.select("text", *(name for name in keep if name != "text")).mapInArrow(local, schema)
