@@ -189,7 +189,7 @@ def _verified_links(units: DataFrame, fewest: list[int], threshold: float) -> Da
             copies = table["copies"].to_numpy()
             lists = table["shingles"].combine_chunks()
             ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-            values = lists.flatten().to_numpy()
+            values = lists.flatten().to_numpy().view(np.uint64)
             for i, j in _pairs(edges, table["side"].to_numpy()):
                 i, j = _likely(signature, i, j, fewest)
                 similar = _overlaps(values, ends, i, j) >= threshold - 1e-12
