@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from visitwatch.session import shared_work_dir
 
-
-# A node with more than this share of all edges is hot. At most twice its inverse can be.
-HOT_SHARE = 0.002
+# A node with more than this share of all edges, and this many, is hot. At most twice the inverse
+# of the share can be.
+HOT_SHARE, HOT_DEGREE = 0.002, 1000
 
 
 def _with_minimum(edges: DataFrame, node: str, smallest: DataFrame, hot_degree: float) -> DataFrame:
@@ -30,7 +30,10 @@ def _with_minimum(edges: DataFrame, node: str, smallest: DataFrame, hot_degree:
 
     All edges of a node would meet in one task of a plain join. The minima of hot nodes, whose
     number is bounded by ``HOT_SHARE``, are broadcast instead, so those edges stay where they are.
+    ``hot_degree`` is 0 for a graph too small to have such nodes.
     """
+    if not hot_degree:
+        return edges.join(smallest.drop("degree"), node)
     hot = F.broadcast(smallest.where(F.col("degree") > hot_degree).drop("degree"))
     rest = smallest.where(F.col("degree") <= hot_degree).drop("degree")
     return edges.join(hot, node).unionByName(
@@ -56,6 +59,11 @@ def _small_star(edges: DataFrame, hot_degree: float) -> DataFrame:
     return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and a hash of the set, equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first())
+
+
 def star_forest(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Connected components of the pairs ``(a, b)``: one row per node that is not the smallest
     of its component, with that smallest node in ``b``.
@@ -67,17 +75,14 @@ def star_forest(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     graph = (edges.where(F.col("a") != F.col("b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    size = graph.count()
+    size, content = _fingerprint(graph)
     for _ in range(max_rounds):
         if not size:
             return graph
-        hot_degree = max(HOT_SHARE * size, 1000)
-        nxt = _small_star(_large_star(graph, hot_degree), hot_degree).checkpoint()
-        nxt_size = nxt.count()
-        # Both are sets, so equal sizes and one inclusion mean the round changed nothing.
-        settled = nxt_size == size and nxt.exceptAll(graph).limit(1).count() == 0
-        graph, size = nxt, nxt_size
-        if settled:
+        hot_degree = max(HOT_SHARE * size, HOT_DEGREE) if size > HOT_DEGREE else 0
+        graph = _small_star(_large_star(graph, hot_degree), hot_degree).checkpoint()
+        before, (size, content) = (size, content), _fingerprint(graph)
+        if before == (size, content):
             return graph
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
