@@ -42,7 +42,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_marks`` (neither letter, digit nor white space) and ``n_distinct_words``.
     Columns of these names are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, columns = F.coalesce("text", F.lit("")), docs.columns
     # Each array is a column of its own, so that Spark computes it once.
     docs = (docs.withColumn("_words", F.filter(F.split(text, _SPACE + "+"), lambda w: w != ""))
             .withColumn("_lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)))
@@ -62,8 +62,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct("_hashes")).cast("long"),
     }
     docs = docs.withColumn("_sorted", _repeats_together())
-    return docs.withColumns(counts).drop(
-        "_words", "_lines", "_marks", "_hashes", "_windows", "_sorted")
+    # A filter on generated columns is applied after them. Through plain columns the optimizer would
+    # push it down to the text and repeat the nested expressions above many times over.
+    row = F.array(F.struct(*(value.alias(name) for name, value in counts.items())))
+    return docs.select(*(c for c in columns if c not in counts), F.inline_outer(row))
 
 
 def _repeats_together() -> Column:
