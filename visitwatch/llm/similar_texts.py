@@ -255,9 +255,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD,
     shared_work_dir(docs.sparkSession)
     docs, fewest = _keyed(docs), fewest_matches(threshold)
     sketches = _sketches(docs, width).checkpoint()
-    nodes = sketches.groupBy("node").agg(F.count("*").alias("copies"),
-                                         F.min("text_key").alias("text_key"))
-    signatures = sketches.select("node", "signature").dropDuplicates(["node"])
+    nodes = sketches.groupBy("node").agg(
+        F.count("*").alias("copies"), F.min("text_key").alias("text_key"),
+        F.first("signature").alias("signature")).checkpoint()
+    signatures, nodes = nodes.select("node", "signature"), nodes.drop("signature")
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.slice("signature", i * BAND_VALUES + 1, BAND_VALUES)))
     entries = signatures.select("node", F.explode(band).alias("band"))
