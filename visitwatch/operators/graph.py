@@ -23,6 +23,8 @@ from visitwatch.session import shared_work_dir
 # A node with more than this share of all edges, and this many, is hot. At most twice the inverse
 # of the share can be.
 HOT_SHARE, HOT_DEGREE = 0.002, 1000
+# A graph up to this size fits in one task, which then needs no shuffles.
+ONE_TASK_EDGES = 200_000
 
 
 def _with_minimum(edges: DataFrame, node: str, smallest: DataFrame, hot_degree: float) -> DataFrame:
@@ -76,6 +78,8 @@ def star_forest(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     size, content = _fingerprint(graph)
+    if size <= ONE_TASK_EDGES:
+        graph = graph.coalesce(1)
     for _ in range(max_rounds):
         if not size:
             return graph
