@@ -67,6 +67,33 @@ def test_repair_rewrites_from_since_and_leaves_older_days(spark):
     assert refresh.read_daily_table(spark, path).count() == 8
 
 
+def test_stop_during_the_first_run_loses_no_day(spark, monkeypatch):
+    """The stopped run leaves only its last days on disk, and no commit."""
+    path, write = f"{_fresh('stopped')}/t", refresh.write_daily_partitions
+
+    def stops(df, path, day_col="date"):
+        write(df.where("date >= '2024-03-05'"), path, day_col)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "write_daily_partitions", stops)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-06", "2024-03-01")
+    monkeypatch.setattr(refresh, "write_daily_partitions", write)
+    calls = []
+    refresh.refresh_daily_table(spark, path, _builder(spark, calls), "2024-03-06", "2024-03-01",
+                                batch_days=4)
+    assert _days(spark, path) == [d(f"2024-03-0{i}") for i in range(1, 7)]
+    assert calls == [(d("2024-03-01"), d("2024-03-04")), (d("2024-03-05"), d("2024-03-06"))]
+
+
+def test_repair_fills_unpublished_days_before_it(spark):
+    path = f"{_fresh('gap')}/t"
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-03", "2024-03-01")
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-10", "2024-03-01",
+                                since="2024-03-08")
+    assert _days(spark, path) == [d(f"2024-03-{i:02d}") for i in range(1, 11) if i != 7]
+
+
 def test_restart_rewrites_an_uncommitted_day_once(spark, small_dir):
     dest = f"{_fresh('resume')}/comparison"
     first = publish_jobs.refresh_visits_comparison_table(spark, small_dir, dest)

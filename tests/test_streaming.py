@@ -81,3 +81,12 @@ def test_hourly_stream_emits_each_hour_once(spark, sf_dir):
     out = streams.read_hourly_true_visits(spark, f"{run}/out")
     assert out.groupBy("country", "hour_local").count().where("count > 1").count() == 0
     assert_same(out, sf_dir, stream_jobs.STREAMING_HOURLY_TRUE_VISITS_SQL)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="visitwatch-parts-")
+    rows = spark.read.parquet(f"{small_dir}/ad_delivery.parquet")
+    rows.repartition(3).write.parquet(f"{folder}/ad_delivery.parquet")
+    got, expected = (stream_jobs.streaming_campaign_impressions(spark, d).collect()
+                     for d in (folder, small_dir))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))

@@ -209,26 +209,26 @@ def refresh_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_status_snapshot(spark, data_dir, new_run_dir(spark, "status"))
 
 
-def publish_enrolled_accounts(spark: SparkSession, data_dir: str,
-                              dest: str | None = None) -> DataFrame:
+def publish_enrolled_accounts(spark: SparkSession, data_dir: str, dest: str | None = None,
+                              as_of: str = AS_OF) -> DataFrame:
     """Replace the enrolled-accounts snapshot (gzip Parquet) and return it, reporting the
     number of enrolled rollout rows (before any join) in the log."""
     t = tables(spark, data_dir)
     rows = accounts.enrolled_accounts(t.account_rollout, t.campaigns, t.ad_delivery,
-                                      ENROLLED_SINCE, AS_OF)
+                                      ENROLLED_SINCE, as_of)
     out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "enrolled_accounts"))
-    enrolled = t.account_rollout.where(F.col("rollout_date").isNotNull()).count()
+    enrolled = accounts.enrolled_rows(t.account_rollout).count()
     log.info("enrolled-accounts snapshot published: %d enrolled rollout rows", enrolled)
     return out
 
 
-def publish_default_enabled_accounts(spark: SparkSession, data_dir: str,
-                                     dest: str | None = None) -> DataFrame:
+def publish_default_enabled_accounts(spark: SparkSession, data_dir: str, dest: str | None = None,
+                                     as_of: str = AS_OF) -> DataFrame:
     """Replace the default-enabled snapshot (gzip Parquet) and return it, reporting the
     number of distinct accounts in the log."""
     t = tables(spark, data_dir)
     rows = accounts.default_enabled_accounts(t.account_rollout, t.campaigns,
-                                             DEFAULT_ENABLED_SINCE, AS_OF)
+                                             DEFAULT_ENABLED_SINCE, as_of)
     out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "default_enabled"))
     n = out.agg(F.count_distinct("account_id")).first()[0]
     log.info("default-enabled snapshot published: %d distinct accounts", n)
@@ -277,11 +277,12 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_O
                 for c, r in results.items()]
 
     def enrolled_output():
-        publish_enrolled_accounts(spark, data_dir, f"{root}/enrolled_accounts")
+        publish_enrolled_accounts(spark, data_dir, f"{root}/enrolled_accounts", as_of)
         return [("enrolled_accounts", f"{root}/enrolled_accounts", None, None)]
 
     def default_output():
-        publish_default_enabled_accounts(spark, data_dir, f"{root}/default_enabled_accounts")
+        publish_default_enabled_accounts(spark, data_dir, f"{root}/default_enabled_accounts",
+                                         as_of)
         return [("default_enabled_accounts", f"{root}/default_enabled_accounts", None, None)]
 
     steps = [delivery_output, status_output, comparison_output, visits_output,

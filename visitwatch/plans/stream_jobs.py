@@ -50,7 +50,8 @@ FROM pairs GROUP BY 1, 2"""
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return streams.table_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
+    # A pattern matches the table both as one file and as a folder of part files.
+    return streams.table_stream(spark, f"{data_dir}/{name}.parque[t]", name)
 
 
 def streaming_campaign_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

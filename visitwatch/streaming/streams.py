@@ -26,12 +26,10 @@ from visitwatch.sources.tables import schema_of
 from visitwatch.streaming.sinks import changes_sink, latest_values, run_until_caught_up
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
+def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder`` (oldest first)."""
     reader = spark.readStream.schema(schema_of(name)).option("latestFirst", "false")
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
