@@ -219,3 +219,14 @@ def test_hourly_sketch_path_for_a_large_hour(spark):
     assert abs(got["true_visit_total"] - exact_total) <= 0.05 * exact_total
     assert abs(got["true_visit_ap"] - exact_total) <= 0.05 * exact_total
     assert abs(got["true_visit_dp"] - exact_dp) <= 0.05 * exact_dp
+
+
+def test_components_agree_in_one_task_and_in_many(spark, monkeypatch):
+    from visitwatch.operators import graph
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 100 + i) for i in range(9)]
+                                  + [(5, None), (3, 2)], "a long, b long")
+    expected = {i: 0 for i in range(1, 13)} | {100 + i: 100 for i in range(1, 9)}
+    assert {r["a"]: r["b"] for r in graph.star_forest(edges).collect()} == expected
+    monkeypatch.setattr(graph, "ONE_TASK_EDGES", 0)
+    monkeypatch.setattr(graph, "HOT_SHARE", 0.2)
+    assert {r["a"]: r["b"] for r in graph.star_forest(edges).collect()} == expected

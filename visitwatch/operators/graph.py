@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from visitwatch.session import shared_work_dir
 
-# A node with more than this share of all edges, and this many, is hot. At most twice the inverse
-# of the share can be.
-HOT_SHARE, HOT_DEGREE = 0.002, 1000
+# A node with more than this share of all edges is hot. At most twice the inverse can be.
+HOT_SHARE = 0.002
 # A graph up to this size fits in one task, which then needs no shuffles.
 ONE_TASK_EDGES = 200_000
 
@@ -32,7 +31,7 @@ def _with_minimum(edges: DataFrame, node: str, smallest: DataFrame, hot_degree:
 
     All edges of a node would meet in one task of a plain join. The minima of hot nodes, whose
     number is bounded by ``HOT_SHARE``, are broadcast instead, so those edges stay where they are.
-    ``hot_degree`` is 0 for a graph too small to have such nodes.
+    ``hot_degree`` is 0 for a graph that one task handles.
     """
     if not hot_degree:
         return edges.join(smallest.drop("degree"), node)
@@ -46,6 +45,8 @@ def _large_star(edges: DataFrame, hot_degree: float) -> DataFrame:
     """Connect every node's larger neighbours to the smallest node of its neighbourhood."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    if not hot_degree:
+        both = both.coalesce(1)
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"),
                                      F.count("*").alias("degree"))
     # Repeated edges are left for the small-star step, which removes them in its own shuffle.
@@ -58,7 +59,8 @@ def _small_star(edges: DataFrame, hot_degree: float) -> DataFrame:
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("degree"))
     moved = (_with_minimum(edges, "a", smallest, hot_degree).where(F.col("b") != F.col("m"))
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
-    return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+    stars = moved.unionByName(smallest.select("a", F.col("m").alias("b")))
+    return (stars if hot_degree else stars.coalesce(1)).distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple[int, int]:
@@ -78,12 +80,12 @@ def star_forest(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     size, content = _fingerprint(graph)
-    if size <= ONE_TASK_EDGES:
-        graph = graph.coalesce(1)
     for _ in range(max_rounds):
         if not size:
             return graph
-        hot_degree = max(HOT_SHARE * size, HOT_DEGREE) if size > HOT_DEGREE else 0
+        hot_degree = HOT_SHARE * size if size > ONE_TASK_EDGES else 0
+        if not hot_degree:
+            graph = graph.coalesce(1)
         graph = _small_star(_large_star(graph, hot_degree), hot_degree).checkpoint()
         before, (size, content) = (size, content), _fingerprint(graph)
         if before == (size, content):
