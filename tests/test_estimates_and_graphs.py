@@ -187,6 +187,25 @@ def test_fraud_scores_flag_a_device_at_many_places(spark):
     assert sum(r["is_suspect"] for r in scores.values()) == 1
 
 
+def test_fraud_scores_flag_a_device_by_its_share_of_busy_hours_alone(spark):
+    rows = [{"uid": f"u{i}", "poi_hash": f"p{j}", "pub_id": [1],
+             "hour_local": "2024-03-01 10", "country": "us", "is_employee": 0, "is_open": 1,
+             "proximity_mode": "in_store"} for i in range(20) for j in range(5 if i == 0 else 4)]
+    pubs = table(spark, "publishers", [{"publisher_id": 1}])
+    scores = models.device_fraud_scores(table(spark, "true_visits", rows), pubs).collect()
+    assert [r["uid"] for r in scores if r["is_suspect"]] == ["u0"]
+
+
+def test_distinct_devices_are_exact_around_a_thousand(spark):
+    from visitwatch.operators import approx
+    sizes = {"2024-03-01": 999, "2024-03-02": 1000, "2024-03-03": 1001, "2024-03-04": 5000}
+    rows = [{"uid": f"u{i}" if i else "", "poi_hash": "p", "pub_id": [1],
+             "hour_local": f"{day} 10", "country": "us", "is_employee": 0, "is_open": 1,
+             "proximity_mode": "in_store"} for day, n in sizes.items() for i in range(n)]
+    got = approx.approx_daily_unique_devices(table(spark, "true_visits", rows)).collect()
+    assert {str(r["day"]): r["devices"] for r in got} == sizes
+
+
 def test_odd_tables_run_through_the_estimates(spark):
     odd = os.path.join(data_root(), "odd")
     assert visit_jobs.approx_hourly_true_visits(spark, odd).count() > 0

@@ -1,44 +1,36 @@
-"""Approximate true-visit measures: sketches for large groups, exact counts for small ones.
+"""Approximate true-visit measures from mergeable sketches.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay small while a
-group is small, merge map-side and need no shuffle of the distinct values. Small groups, where a
-relative error is most visible, are recounted exactly: a group whose estimate is at or
-below ``exact_below`` times a safety margin is recounted over its own rows only, so the
-exact pass touches a bounded share of the data.
+Distinct counts use theta sketches, which keep the hashes of up to ``2^SKETCH_LG_K`` values. A
+group with fewer distinct values is counted exactly and a larger one within about 0.8 %
+(one standard error). Sketches merge map-side and need no shuffle of the values themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitwatch.functions import hour_bucket_day
 from visitwatch.operators.visits import (
     COUNTRIES,
     kept_visits,
-    pair_flags,
     place_day_visits,
     sighting_publishers,
 )
 
-# Estimates up to this multiple of the exact threshold are recounted exactly; with a 0.8%
-# standard error an exact value at the threshold is never estimated above it.
-SAFETY_MARGIN = 1.25
-
-
-# log2 of the number of sketch buckets: 2^14 buckets give a relative standard error of
-# about 0.8%, so the promised 5% bound is more than six standard errors away.
+# log2 of the number of hashes that a sketch keeps.
 SKETCH_LG_K = 14
 
 
-def _distinct_sketch(value):
-    """Mergeable distinct-count sketch; exact-sized (list mode) while a group is small."""
-    return F.hll_sketch_agg(value, SKETCH_LG_K)
+def _distinct(value: Column) -> Column:
+    """Estimated number of distinct values that are not NULL; 0 if there are none."""
+    sketch = F.theta_sketch_agg(value, SKETCH_LG_K)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
-def _pair_key():
+def _pair_key() -> Column:
     # A NULL device or place is a value of its own: each part is tagged with whether it is
     # NULL and joined with a separator that cannot occur in the tag.
     def part(c):
@@ -47,26 +39,19 @@ def _pair_key():
     return F.concat_ws("\u0000", part("uid"), part("poi_hash"))
 
 
-def approx_daily_unique_devices(true_visits: DataFrame, countries: Sequence[str] = COUNTRIES,
-                                exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct devices per country and day, exact for small days."""
-    kept = (kept_visits(true_visits, countries).where(F.col("uid").isNotNull())
-            .select("country", hour_bucket_day("hour_local").alias("day"), "uid"))
-    est = (kept.groupBy("country", "day").agg(_distinct_sketch("uid").alias("sketch"))
-           .select("country", "day", F.hll_sketch_estimate("sketch").alias("est")))
-    small = est.where(F.col("est") <= exact_below * SAFETY_MARGIN).select("country", "day")
-    # small holds at most one row per country and day, a bound set by the calendar.
-    exact = (kept.join(F.broadcast(small), ["country", "day"], "left_semi")
-             .groupBy("country", "day").agg(F.count_distinct("uid").alias("exact")))
-    return (est.join(exact, ["country", "day"], "left")
-            .select("country", "day",
-                    F.coalesce("exact", "est").cast("double").alias("devices")))
+def approx_daily_unique_devices(true_visits: DataFrame,
+                                countries: Sequence[str] = COUNTRIES) -> DataFrame:
+    """Estimated distinct devices per country and day."""
+    kept = kept_visits(true_visits, countries).where(F.col("uid").isNotNull())
+    # Sketches skip empty text, so a prefix keeps a device with an empty id.
+    return (kept.groupBy("country", hour_bucket_day("hour_local").alias("day"))
+            .agg(_distinct(F.concat(F.lit("v"), "uid")).alias("devices")))
 
 
 def approx_hourly_true_visits(true_visits: DataFrame, publishers: DataFrame,
                               countries: Sequence[str] = COUNTRIES, start: str | None = None,
-                              end: str | None = None, exact_below: int = 1000) -> DataFrame:
-    """Estimated hourly true visits and partner splits, exact for hours with small counts.
+                              end: str | None = None) -> DataFrame:
+    """Estimated hourly true visits and partner splits.
 
     A pair counts in the partner split when any of its known publishers has that flag, so
     each split is a distinct count of the pairs seen with such a publisher: one sketch
@@ -75,29 +60,10 @@ def approx_hourly_true_visits(true_visits: DataFrame, publishers: DataFrame,
     kept = kept_visits(true_visits, countries, start, end)
     rows = sighting_publishers(kept, publishers, ["country", "hour_local", "uid", "poi_hash"])
     flag = F.col("is_data_partner")
-    sketches = rows.groupBy("country", "hour_local").agg(
-        _distinct_sketch(_pair_key()).alias("total"),
-        _distinct_sketch(F.when(flag == 0, _pair_key())).alias("ap"),
-        _distinct_sketch(F.when(flag == 1, _pair_key())).alias("dp"))
-    est = sketches.select("country", "hour_local",
-                          *[F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).alias(c)
-                            for c in ("total", "ap", "dp")])
-    limit = exact_below * SAFETY_MARGIN
-    small = (est.where((F.col("total") <= limit) | (F.col("ap") <= limit)
-                       | (F.col("dp") <= limit))
-             .select("country", "hour_local"))
-    # small holds at most one row per country and hour, a bound set by the calendar.
-    exact_pairs = pair_flags(kept.join(F.broadcast(small), ["country", "hour_local"],
-                                       "left_semi"), publishers)
-    exact = exact_pairs.groupBy("country", "hour_local").agg(
-        F.count(F.lit(1)).alias("x_total"), F.count_if(F.col("has_ap")).alias("x_ap"),
-        F.count_if(F.col("has_dp")).alias("x_dp"))
-    joined = est.join(exact, ["country", "hour_local"], "left")
-    return joined.select(
-        "country", "hour_local",
-        F.coalesce("x_total", "total").cast("double").alias("true_visit_total"),
-        F.coalesce("x_ap", "ap").cast("double").alias("true_visit_ap"),
-        F.coalesce("x_dp", "dp").cast("double").alias("true_visit_dp"))
+    return rows.groupBy("country", "hour_local").agg(
+        _distinct(_pair_key()).alias("true_visit_total"),
+        _distinct(F.when(flag == 0, _pair_key())).alias("true_visit_ap"),
+        _distinct(F.when(flag == 1, _pair_key())).alias("true_visit_dp"))
 
 
 def approx_place_visit_percentiles(true_visits: DataFrame, publishers: DataFrame,
