@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import publishers, table, ts
 from tests.compare import assert_same
 from visitwatch.plans import stream_jobs
 from visitwatch.plans.tables import tables
@@ -64,19 +65,19 @@ def test_hourly_stream_emits_each_hour_once(spark, sf_dir):
     run = tempfile.mkdtemp(prefix="visitwatch-stream-")
     src = f"{folder}/files"
     os.makedirs(src)
-    publishers = tables(spark, sf_dir).publishers
+    known = tables(spark, sf_dir).publishers
     _land(early, folder, "files/part1")
     live = streams.on_time_sightings(streams.table_stream(spark, f"{src}/*", "true_visits"),
-                                     publishers)
+                                     known)
     streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/ck")
     _land(late, folder, "files/part2")
     live = streams.on_time_sightings(streams.table_stream(spark, f"{src}/*", "true_visits"),
-                                     publishers)
+                                     known)
     open_from = streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/ck")
     emitted = spark.read.parquet(f"{run}/out")
     assert emitted.count() > 0 and open_from is not None
     assert emitted.where(F.col("hour_local") > open_from).count() == 0
-    finished = streams.on_time_sightings(spark.read.parquet(f"{src}/*"), publishers)
+    finished = streams.on_time_sightings(spark.read.parquet(f"{src}/*"), known)
     streams.drain_hourly_true_visits(finished, f"{run}/out", open_from)
     out = streams.read_hourly_true_visits(spark, f"{run}/out")
     assert out.groupBy("country", "hour_local").count().where("count > 1").count() == 0
@@ -90,3 +91,33 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small_dir):
     got, expected = (stream_jobs.streaming_campaign_impressions(spark, d).collect()
                      for d in (folder, small_dir))
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_a_stream_resumed_after_a_drain_shows_no_hour_twice(spark):
+    folder, run = (tempfile.mkdtemp(prefix="visitwatch-resume-") for _ in range(2))
+    known = publishers(spark)
+
+    def arrive(part, *hours):
+        table(spark, "true_visits", [
+            {"uid": "u1", "poi_hash": "p1", "pub_id": [1], "hour_local": h, "country": "us",
+             "is_employee": 0, "is_open": 1, "proximity_mode": "in_store",
+             "received_at": ts(f"{h}:30:00")} for h in hours]).write.parquet(f"{folder}/{part}")
+        live = streams.on_time_sightings(
+            streams.table_stream(spark, f"{folder}/*", "true_visits"), known)
+        return streams.run_hourly_true_visits(live, f"{run}/out", f"{run}/ck")
+
+    def drain(open_from):
+        finished = streams.on_time_sightings(spark.read.parquet(f"{folder}/*"), known)
+        streams.drain_hourly_true_visits(finished, f"{run}/out", open_from)
+
+    def hours():
+        return sorted(r["hour_local"] for r in
+                      streams.read_hourly_true_visits(spark, f"{run}/out").collect())
+
+    drain(arrive("part1", "2024-03-01 10", "2024-03-01 11"))
+    assert hours() == ["2024-03-01 10", "2024-03-01 11"]
+    open_from = arrive("part2", "2024-03-10 10")
+    assert spark.read.parquet(f"{run}/out").count() == 4  # drained, then emitted by the stream
+    assert hours() == ["2024-03-01 10", "2024-03-01 11"]
+    drain(open_from)
+    assert hours() == ["2024-03-01 10", "2024-03-01 11", "2024-03-10 10"]

@@ -49,9 +49,8 @@ def hour_bucket_day(bucket: str | Column = "hour_local") -> Column:
 
 def hour_bucket_start(bucket: str | Column = "hour_local") -> Column:
     """Start of a well-formed hour bucket as a zone-less timestamp."""
-    b = _col(bucket)
-    return F.try_to_timestamp(F.concat(b, F.lit(":00:00")),
-                              F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # Parsed without a zone: an hour that a clock change skips in the session's zone stays.
+    return F.concat(_col(bucket), F.lit(":00:00")).try_cast("timestamp_ntz")
 
 
 def hour_bucket_end(bucket: str | Column = "hour_local") -> Column:

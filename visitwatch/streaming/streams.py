@@ -220,4 +220,7 @@ def drain_hourly_true_visits(sightings: DataFrame, sink: str,
 
 
 def read_hourly_true_visits(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch_id")
+    """One row per country and hour. A stream resumed after a drain emits the drained hours
+    itself once they close; its rows then replace those of the drain (batch ``-1``)."""
+    return latest_values(spark, sink, ["country", "hour_local"],
+                         ["true_visit_total", "true_visit_ap", "true_visit_dp"])
