@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.builders import d
 from tests.compare import normalise
 from tests.conftest import data_root
-from visitwatch.plans import publish_jobs, refresh
+from visitwatch.plans import freshness_jobs, publish_jobs, refresh
+from visitwatch.sources import TableFolder
 
 
 def _fresh(prefix: str) -> str:
@@ -193,3 +194,26 @@ def test_repair_empties_a_day_that_lost_its_rows(spark):
                                 since="2024-03-06")
     got = {r["date"]: r["value"] for r in refresh.read_daily_table(spark, path).collect()}
     assert got == {d("2024-03-05"): 5, d("2024-03-07"): 50, d("2024-03-08"): 50}
+
+
+def test_delivery_is_published_from_and_to_the_catalog(spark, small_dir, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS feeds")
+    names = ("status_log", "ad_delivery", "adgroups", "adgroup_budgets", "adgroup_targeting")
+    for name in names:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.mode("overwrite").saveAsTable(
+            f"feeds.{name}")
+    catalog = TableFolder(spark, "feeds", "catalog")
+    publish_jobs.refresh_campaign_delivery_table(spark, catalog, f"{tmp_path}/delivery",
+                                                 register_as="feeds.campaign_delivery")
+    expected = publish_jobs.refresh_campaign_delivery(spark, small_dir)
+    assert spark.table("feeds.campaign_delivery").count() == expected.count() > 0
+    assert (sorted(map(tuple, freshness_jobs.last_reported_day(spark, catalog).collect()))
+            == sorted(map(tuple, freshness_jobs.last_reported_day(spark, small_dir).collect())))
+
+
+def test_a_wrong_input_column_stops_a_job_before_it_writes(spark, small_dir, tmp_path):
+    rollout = spark.read.parquet(f"{small_dir}/account_rollout.parquet").drop("rollout_date")
+    source = TableFolder(spark, small_dir, frames={"account_rollout": rollout})
+    with pytest.raises(ValueError, match="account_rollout.rollout_date"):
+        publish_jobs.publish_default_enabled_accounts(spark, source, f"{tmp_path}/accounts")
+    assert not (tmp_path / "accounts").exists()

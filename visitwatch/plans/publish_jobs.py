@@ -34,7 +34,7 @@ from visitwatch.plans.tables import (
 )
 from visitwatch.plans.visit_jobs import _PAIRS, QUARANTINE_MALFORMED_VISITS_SQL
 from visitwatch.session import new_run_dir
-from visitwatch.sources.tables import INPUT_TABLES, assert_valid_inputs
+from visitwatch.sources.tables import INPUT_TABLES, TableFolder, assert_valid_inputs
 from visitwatch.sources.tables import validate_input_tables as check
 
 log = logging.getLogger(__name__)
@@ -69,18 +69,29 @@ WHERE CAST(substr(hour_local, 1, 10) AS DATE) BETWEEN DATE '{VISITS_FIRST_DAY}'
 GROUP BY 1, 2"""
 
 
+def _checked_tables(spark: SparkSession, data_dir: str | TableFolder,
+                    *names: str) -> TableFolder:
+    """The input tables, after checking the declared columns of those a job reads, so that a
+    wrong input stops the job before it writes anything."""
+    t = tables(spark, data_dir)
+    assert_valid_inputs(check(spark, t.existing(names), names))
+    return t
+
+
 def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: str,
                                     as_of: str = AS_OF, first_day: str = DELIVERY_FIRST_DAY,
                                     since: str | None = None,
-                                    delivery_rows: DataFrame | None = None
-                                    ) -> refresh.RefreshResult:
+                                    delivery_rows: DataFrame | None = None,
+                                    register_as: str | None = None) -> refresh.RefreshResult:
     """Catch the campaign-delivery table at ``dest`` up to the delivery feed's ready day.
 
     ``since`` rewrites every day from it through the ready day (repairing rows that landed
     late) and leaves older days untouched. ``delivery_rows`` replaces the stored delivery
-    table, e.g. with a snapshot taken earlier.
+    table, e.g. with a snapshot taken earlier. ``register_as`` names the catalog table whose
+    partitions follow the written days.
     """
-    t = tables(spark, data_dir)
+    t = _checked_tables(spark, data_dir, "status_log", "ad_delivery", "adgroups",
+                        "adgroup_budgets", "adgroup_targeting")
     source = t.ad_delivery if delivery_rows is None else delivery_rows
 
     def build(first: date, last: date) -> DataFrame:
@@ -88,7 +99,8 @@ def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: st
                                           t.adgroup_targeting, str(first), str(last))
 
     ready = delivery_ready_day(spark, data_dir, as_of)
-    return refresh.refresh_daily_table(spark, dest, build, ready, first_day, since=since)
+    return refresh.refresh_daily_table(spark, dest, build, ready, first_day, since=since,
+                                       register_as=register_as)
 
 
 def refresh_daily_true_visits_tables(spark: SparkSession, data_dir: str, dest_root: str,
@@ -99,7 +111,7 @@ def refresh_daily_true_visits_tables(spark: SparkSession, data_dir: str, dest_ro
 
     Both countries' pending days come from one scan of the sightings and one write.
     """
-    t = tables(spark, data_dir)
+    t = _checked_tables(spark, data_dir, "status_log", "true_visits", "publishers")
     ready = (freshness.latest_complete_day(t.status_log,
                                            {c: (k,) for c, k in COUNTRY_KEYS.items()}, as_of)
              .collect())
@@ -129,22 +141,26 @@ def comparison_ready_day(spark: SparkSession, data_dir: str) -> date | None:
 
 def refresh_visits_comparison_table(spark: SparkSession, data_dir: str, dest: str,
                                     first_day: str = VISITS_FIRST_DAY,
-                                    until: str | None = None) -> refresh.RefreshResult:
-    """Catch the visits-comparison table at ``dest`` up to the newest offline visit day."""
-    t = tables(spark, data_dir)
+                                    until: str | None = None,
+                                    register_as: str | None = None) -> refresh.RefreshResult:
+    """Catch the visits-comparison table at ``dest`` up to the newest offline visit day.
+    ``register_as`` names the catalog table whose partitions follow the written days."""
+    t = _checked_tables(spark, data_dir, "offline_visits", "online_visits", "publishers",
+                        "campaigns")
 
     def build(first: date, last: date) -> DataFrame:
         return attribution.visits_comparison(t.offline_visits, t.online_visits, t.publishers,
                                              t.campaigns, str(first), str(last))
 
     return refresh.refresh_daily_table(spark, dest, build, comparison_ready_day(spark, data_dir),
-                                       first_day, day_col="visit_date", until=until)
+                                       first_day, day_col="visit_date", until=until,
+                                       register_as=register_as)
 
 
 def write_status_snapshot(spark: SparkSession, data_dir: str, dest: str,
                           as_of: str = AS_OF) -> DataFrame:
     """Write the freshness report row into the run date's partition (a rerun replaces it)."""
-    t = tables(spark, data_dir)
+    t = _checked_tables(spark, data_dir, "status_log", "offline_visits")
     mark = freshness.high_water_mark(t.offline_visits, "visit_date")
     row = freshness.status_snapshot(t.status_log, mark, as_of)
     refresh.write_daily_partitions(row, dest, day_col="date_latest_refresh")
@@ -213,7 +229,7 @@ def publish_enrolled_accounts(spark: SparkSession, data_dir: str, dest: str | No
                               as_of: str = AS_OF) -> DataFrame:
     """Replace the enrolled-accounts snapshot (gzip Parquet) and return it, reporting the
     number of enrolled rollout rows (before any join) in the log."""
-    t = tables(spark, data_dir)
+    t = _checked_tables(spark, data_dir, "account_rollout", "campaigns", "ad_delivery")
     rows = accounts.enrolled_accounts(t.account_rollout, t.campaigns, t.ad_delivery,
                                       ENROLLED_SINCE, as_of)
     out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "enrolled_accounts"))
@@ -226,7 +242,7 @@ def publish_default_enabled_accounts(spark: SparkSession, data_dir: str, dest: s
                                      as_of: str = AS_OF) -> DataFrame:
     """Replace the default-enabled snapshot (gzip Parquet) and return it, reporting the
     number of distinct accounts in the log."""
-    t = tables(spark, data_dir)
+    t = _checked_tables(spark, data_dir, "account_rollout", "campaigns")
     rows = accounts.default_enabled_accounts(t.account_rollout, t.campaigns,
                                              DEFAULT_ENABLED_SINCE, as_of)
     out = refresh.publish_snapshot(rows, dest or new_run_dir(spark, "default_enabled"))
@@ -238,7 +254,7 @@ def publish_default_enabled_accounts(spark: SparkSession, data_dir: str, dest: s
 def quarantine_malformed_visits(spark: SparkSession, data_dir: str,
                                 dest: str | None = None) -> DataFrame:
     """Write sightings with a malformed hour bucket to their own table and return them."""
-    rows = visits.malformed_visits(tables(spark, data_dir).true_visits)
+    rows = visits.malformed_visits(_checked_tables(spark, data_dir, "true_visits").true_visits)
     path = dest or new_run_dir(spark, "quarantine")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -253,8 +269,7 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_O
     concurrently and share the cluster. Returns one row per output: its path, the days
     written (NULL when up to date) and its row count after the run.
     """
-    t = tables(spark, data_dir)
-    assert_valid_inputs(check(spark, {name: t[name] for name in INPUT_TABLES}))
+    _checked_tables(spark, data_dir, *INPUT_TABLES)
     run_day = date.fromisoformat(as_of)
 
     def delivery_output():

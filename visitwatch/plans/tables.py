@@ -19,6 +19,10 @@ ENROLLED_SINCE = "2024-01-01"
 DEFAULT_ENABLED_SINCE = "2024-07-01"
 
 
-def tables(spark: SparkSession, data_dir: str) -> TableFolder:
-    """The input tables stored as ``<name>.parquet`` under ``data_dir``."""
-    return TableFolder(spark, data_dir)
+def tables(spark: SparkSession, data_dir: str | TableFolder) -> TableFolder:
+    """The input tables stored as ``<name>.parquet`` under ``data_dir``.
+
+    Jobs pass on what they were given as ``data_dir``, so a :class:`TableFolder` in its place
+    lets any batch job read ORC files, catalog tables or DataFrames of any other origin.
+    """
+    return data_dir if isinstance(data_dir, TableFolder) else TableFolder(spark, data_dir)

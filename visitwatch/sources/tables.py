@@ -7,9 +7,12 @@ table reads two columns from Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 # Columns each job relies on, with their Spark types (type names as Spark prints them).
 INPUT_TABLES: dict[str, list[tuple[str, str]]] = {
@@ -96,13 +99,18 @@ def require_columns(df: DataFrame, name: str) -> DataFrame:
 
 
 class TableFolder:
-    """The input tables of one folder, each read lazily once per instance."""
+    """The input tables of one folder or catalog database, each read lazily once per instance.
+
+    ``frames`` holds tables that come from elsewhere, such as a database read by
+    :func:`read_jdbc`; they take the place of the stored ones.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                 frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "data_dir", "fmt"):
@@ -114,16 +122,29 @@ class TableFolder:
             self._cache[name] = read_table(self.spark, self.data_dir, name, self.fmt)
         return self._cache[name]
 
+    def existing(self, names: Iterable[str] = tuple(INPUT_TABLES)) -> dict[str, DataFrame]:
+        """Those of the tables ``names`` that exist."""
+        found = {}
+        for name in names:
+            try:
+                found[name] = self[name]
+            except AnalysisException as error:
+                if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                    raise
+        return found
+
 
-def validate_input_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table and declared column: whether it is present and has the declared type.
+def validate_input_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
+                          names: Iterable[str] = tuple(INPUT_TABLES)) -> DataFrame:
+    """One row per column declared for the tables ``names``: whether it is present and has the
+    declared type.
 
     Only schemas are inspected (no data is read). Tables missing entirely report every
     column as absent.
     """
     rows = []
-    for name, columns in INPUT_TABLES.items():
-        df = tables.get(name)
+    for name in names:
+        columns, df = INPUT_TABLES[name], tables.get(name)
         actual = {} if df is None else {f.name: f.dataType.simpleString()
                                         for f in df.schema.fields}
         for column, required in columns:
