@@ -72,3 +72,21 @@ def test_passages_with_substituted_words_are_found(spark, documents):
     left = without_contaminated(docs, benchmark)
     assert {r["doc_id"] for r in left.collect()} == {0, 3, 4, 6} and left.columns == docs.columns
     assert contaminated_documents(docs, benchmark.where("false")).count() == 0
+
+
+def test_short_items_are_found_at_every_position(spark, documents):
+    """Items of 1 to 8 words after an even and an odd number of words; from five words on, also
+    with any one word substituted."""
+    items = [prose(200 + n, n) for n in range(1, 9)]
+    texts, expected = [], set()
+    for n, item in enumerate(items, 1):
+        words = item.split()
+        changed = [[*words[:k], "other", *words[k + 1:]] for k in range(n)]
+        for copy in [words, *(changed if n > 4 else [])]:
+            for before in (10, 11):
+                expected.add((len(texts), n))
+                texts.append(" ".join(["filler"] * before + copy + ["filler"] * 9))
+    texts.append(" ".join(["other", *items[3].split()[1:]]))
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    found = contaminated_documents(documents(texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected
