@@ -20,6 +20,25 @@ def test_layout():
         "h  long head\n1  2\n\nend\n\n k\n  l\n\n5 < 6")
 
 
+def test_tables_with_left_out_or_misplaced_tags():
+    assert visible_text("<table><td>Price<td>5<tr><td>Sum<td>7</table>") == "Price  5\nSum    7"
+    assert visible_text("<table><tbody><th>a</th></tbody></table>b") == "a\n\nb"
+    assert visible_text("<table><tr><form><td>Search</td></form><td>Go</tr></table>") == "Search  Go"
+    assert visible_text("<table><form><tr><td>a<td>b</tr></form></table>") == "a  b"
+    assert visible_text("<table><tr>loose<td>cell</td></tr></table>") == "loose\ncell"
+    assert visible_text("<table><tr><td><table><td>in</table><td>out</table>") == "in  out"
+
+
+def test_only_attributes_hide():
+    shown = ['class="menu hidden wide"', "title='a hidden gem'", "data-hidden", "class=hidden",
+             'style="backface-visibility: hidden"', 'title="style=display:none"']
+    for attributes in shown:
+        assert visible_text(f"<div {attributes}>text</div>") == "text", attributes
+    for attributes in ("hidden", "HIDDEN=''", 'id="a"hidden', "a=b hidden/", "style=display:none",
+                       "STYLE = 'color:red;visibility : hidden'"):
+        assert visible_text(f"<div {attributes}>text</div>") == "", attributes
+
+
 def test_broken_and_empty_pages(spark):
     pages = ["", None, "<", "<p", "</p></table>x", "<div>" * 3000 + "deep", "<td>a<li>b", "<script>x"]
     rows = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(pages)],

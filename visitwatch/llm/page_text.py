@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_HIDING = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)"
-                     r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']\S*))?")
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _INVISIBLE = {"head", "title", "script", "style", "template", "noscript", "iframe", "object",
               "svg", "audio", "video", "canvas", "datalist"}
 _RAW = {"script", "style", "textarea", "title", "iframe"}
@@ -38,9 +39,21 @@ _IMPLIED = {
     **dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"})), "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(_ROW_GROUPS, (_ROW_GROUPS, {"table"})),
 }
+# Open elements in which a part of a table can stand; others inside the table end before it.
+_PLACES = {**dict.fromkeys(_CELLS, {"tr", "table"} | _ROW_GROUPS), "tr": {"table"} | _ROW_GROUPS,
+           **dict.fromkeys(_ROW_GROUPS, {"table"})}
 _BREAK = "\0"
 
 
+def _hides(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide its element."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    return any(name.lower() == "hidden" or (
+        name.lower() == "style" and _HIDING_STYLE.search(unescape(value)))
+        for name, value in _ATTRIBUTE.findall(attributes))
+
+
 class _Element:
     __slots__ = ("tag", "hidden", "parts", "items")
 
@@ -107,6 +120,10 @@ class _Page:
             self._close_up_to(ends, barriers)
             if tag in _BLOCK and ends != {"p"}:
                 self._close_up_to({"p"}, barriers | {"table"})
+        if tag in _PLACES:
+            self._return_to(_PLACES[tag])
+            if tag in _CELLS and self.open[-1].tag in _PLACES["tr"]:
+                self.start("tr", "")
         parent = self.open[-1]
         if tag in _VOID:
             if tag == "br":
@@ -114,8 +131,7 @@ class _Page:
             elif tag == "hr":
                 parent.parts.append((["---"], True))
             return
-        hidden = parent.hidden or tag in _INVISIBLE or bool(
-            attributes and _HIDING.search(attributes))
+        hidden = parent.hidden or tag in _INVISIBLE or _hides(attributes)
         self.open.append(_Element(tag, hidden))
 
     def _close_up_to(self, tags: set[str], barriers: set[str]) -> None:
@@ -127,6 +143,14 @@ class _Page:
             if self.open[depth].tag in barriers:
                 return
 
+    def _return_to(self, tags: set[str]) -> None:
+        """Close what is open inside the innermost element of ``tags``, if there is one."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                while len(self.open) > depth + 1:
+                    self.close()
+                return
+
     def end(self, tag: str) -> None:
         self._close_up_to({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
@@ -139,7 +163,11 @@ class _Page:
         if tag in _CELLS:
             parent.parts.append([" ".join(x for x in _lines(parts) if x)])
         elif tag == "tr":
-            parent.parts.append([[c[0] for c in parts if isinstance(c, list)]])
+            # What stands between cells is shown before the table.
+            parent.parts.extend(p for p in parts if not isinstance(p, list))
+            cells = [c[0] for c in parts if isinstance(c, list)]
+            if cells:
+                parent.parts.append([cells])
         elif tag in _ROW_GROUPS:
             parent.parts.extend(parts)
         elif tag == "table":
