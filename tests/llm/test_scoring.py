@@ -28,7 +28,7 @@ def texts(n):
 def test_scores_match_counts_and_beat_the_unigram(documents):
     rows = [*texts(300), None, "", "never-seen words", *texts(2)]
     docs = documents(rows).withColumn("held_out", F.col("doc_id") % 5 == 0)
-    got = {r["doc_id"]: r for r in py.language_model_scores(docs, context_share=0.005).collect()}
+    got = {r["doc_id"]: r for r in py.language_model_scores(docs).collect()}
     assert len(got) == len(rows)
     tokens = [[*(t or "").split(), None] for t in rows]
     counts = Counter(w for i, t in enumerate(tokens) if i % 5 for w in t)
@@ -44,28 +44,37 @@ def test_scores_match_counts_and_beat_the_unigram(documents):
 
 def test_sampled_probabilities_sum_to_one():
     chosen = np.random.default_rng(1)
-    key = np.unique(chosen.integers(0, 50, 400) << py.CONTEXT_BITS | chosen.integers(0, 4, 400)
-                    ).astype(np.uint64)
-    count = chosen.integers(1, 40, len(key))
-    context = (key & np.uint64(1023)).astype(int)
+    pairs = np.unique(chosen.integers(0, 50, 400) * 4 + chosen.integers(0, 4, 400))
+    word, context = pairs // 4, pairs % 4
+    count = chosen.integers(1, 40, len(pairs))
 
     def totals(tables):
-        parent = np.add.reduceat(tables, py._parents(key))
-        sums = [np.bincount(context, v, 4) for v in (count, tables, count == 1, count == 2)]
-        for s, v in zip(sums, (parent.sum(), len(parent), 3, 4), strict=True):
-            s[0] = v
-        return py.Totals(*sums)
-
-    state = totals(np.where(context == 0, count, 1).astype(float))
-    tables = py.sample_tables(key, count, state, 5)
+        parent = np.bincount(word, tables)
+        return py.Totals(count.sum(), 30, 20, parent.sum(), (parent > 0).sum(), 3, 4)
+
+    start = np.ones(len(pairs))
+    opened = np.bincount(context, start)[context[count > 1]]
+    tables = py.sample_tables(word, count, opened, totals(start), 5)
     assert (tables >= 1).all() and (tables <= count).all()
-    words = np.unique(key >> np.uint64(py.CONTEXT_BITS))
+    state = totals(tables)
+    share = state.share(np.append(np.bincount(word, tables, 50), 0)[[*np.unique(word), 50]])
     for c in range(4):
-        asked = np.append(words, np.uint64(10 ** 6)) << np.uint64(py.CONTEXT_BITS) | np.uint64(c)
-        log, _ = py._answer(asked, key, count, tables, totals(tables))
+        kept = np.zeros(51)
+        kept[word[context == c]] = (count - state.discount * tables)[context == c]
+        log = py._score(kept[[*np.unique(word), 50]], count[context == c].sum(),
+                        tables[context == c].sum(), share, state)
         assert math.isclose((10 ** log).sum(), 1, rel_tol=1e-6)
 
 
+def test_rare_words_have_contexts_too(documents):
+    """Made-up pairs: each of 1000 first words is always followed by its own second word."""
+    rows = [" ".join(f"a{i} b{i}" for i in random.Random(n).sample(range(1000), 200))
+            for n in range(40)]
+    docs = documents(rows).withColumn("held_out", F.col("doc_id") % 4 == 0)
+    for row in py.language_model_scores(docs).where("held_out").collect():
+        assert row["score"] > 0.75 * row["base_score"]
+
+
 def test_nothing_to_learn_from(documents):
     docs = documents(["a b", None]).withColumn("held_out", F.lit(True))
     assert [r["n_known"] for r in py.language_model_scores(docs).collect()] == [0, 0]

@@ -1,18 +1,18 @@
 """Language-model scores of documents under a hierarchical Pitman-Yor model.
 
-Every frequent word has a restaurant of its own for the words that follow it; all of them,
-and the words after every other word, share one parent restaurant, whose new tables stand for
-words never seen in training. Seating is sampled by Gibbs: a random customer of each dish
-leaves its table and is seated again, by the usual Pitman-Yor odds. The predictive
-probabilities average the samples taken after a burn-in.
+Every training word has a restaurant of its own for the words that follow it. All of them share
+one parent restaurant, whose new tables stand for words never seen in training. Seating is
+sampled by Gibbs: a random customer of each dish leaves its table and is seated again, by the
+usual Pitman-Yor odds. The predictive probabilities average the samples taken after a burn-in.
 
 How the work is spread (no step holds the vocabulary or the corpus in one place):
 
-1. Each task counts its own (context, word) pairs and sends one sorted array per key range.
+1. Each task counts its own (word, context) pairs and sends one sorted array per key range.
    A range holds every context of its words, so the parent's customers are counted locally.
-   Only the totals per context, a few hundred numbers, travel between sampling rounds.
-2. Documents are grouped into blocks of about two million words. A block asks each key range
-   once for the distinct pairs it contains and gets two plain arrays back in the same order.
+   The tables of each context are summed by the range of the context, and every range asks for
+   the contexts that it needs before it samples.
+2. Documents are grouped into blocks of about twelve million bytes. A block asks each key range
+   once for the distinct pairs it contains and gets plain arrays back in the same order.
 
 A text is its words (see ``words``) and one end token. An empty or NULL text is the end token
 alone. Repeated rows are scored one by one. Columns other than the id, text and split are not
@@ -22,7 +22,7 @@ read, so their names cannot clash.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,72 +33,80 @@ from pyspark.sql import functions as F
 from visitwatch.llm.words import row_sums, slices, word_hashes
 from visitwatch.session import shared_work_dir
 
-CONTEXT_BITS = 10
-_CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
 _END = np.uint64(0x5851F42D4C957F2D)
 _PENDING = 4_000_000
 BURN_IN, SAMPLES = 12, 12
+STRENGTH = 1.0
+_PAIRS = "range int, words array<long>, contexts array<long>, counts array<long>"
+
+
+def _discount(once: float, twice: float) -> float:
+    """Share of a count given up to unseen words, from how many counts are one and two."""
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
 @dataclass
 class Totals:
-    """Sums over all dishes, indexed by context; position 0 is the parent restaurant."""
-    customers: np.ndarray
-    tables: np.ndarray
-    once: np.ndarray
-    twice: np.ndarray
-    strength: float = 1.0
+    """Sums over the whole model; ``customers`` and ``words`` are those of the parent."""
+    tokens: float = 0
+    once: float = 0
+    twice: float = 0
+    customers: float = 0
+    words: float = 0
+    parent_once: float = 0
+    parent_twice: float = 0
 
     @property
-    def discount(self) -> np.ndarray:
-        """Per context, the share of a count given up to unseen words; estimated from how many
-        counts are one and two, pooled over all contexts but the parent."""
-        once, twice = self.once.copy(), self.twice.copy()
-        once[1:], twice[1:] = once[1:].sum(), twice[1:].sum()
-        return np.clip(once / np.maximum(once + 2 * twice, 1), 0.05, 0.95)
-
-    def backoff(self) -> np.ndarray:
-        """Probability that a context leaves the choice to its parent (parent: to a new word)."""
-        out = ((self.strength + self.discount * self.tables)
-               / (self.strength + self.customers))
-        return out
-
-
-def _tokens(table, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Key of every token (word hash above, context number below) and the range of each row."""
+    def discount(self) -> float:
+        return _discount(self.once, self.twice)
+
+    def share(self, customers: np.ndarray) -> np.ndarray:
+        """Probability in the parent restaurant of words with so many customers there."""
+        discount = _discount(self.parent_once, self.parent_twice)
+        new = STRENGTH + discount * self.words
+        return np.where(customers > 0, customers - discount, new) / (STRENGTH + self.customers)
+
+
+def _tokens(table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token, the one before it (the end token at the start) and the range of each row."""
     hashes, bounds = word_hashes(table.column("text"))
     rows = np.arange(len(bounds) - 1)
     tokens = np.full(len(hashes) + len(rows), _END, np.uint64)
     tokens[np.arange(len(hashes)) + np.repeat(rows, np.diff(bounds))] = hashes
-    before = np.concatenate(([_END], tokens[:-1])) if len(tokens) else tokens
-    at = np.searchsorted(contexts, before)
-    known = contexts[np.minimum(at, len(contexts) - 1)] == before
-    return (tokens & ~_CONTEXT) | np.where(known, at + 1, 0).astype(np.uint64), \
-        bounds + np.arange(len(bounds))
-
-
-def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(key, kind="stable")
-    key, count = key[order], count[order]
-    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else order
-    return key[first], np.add.reduceat(count, first) if len(first) else count
-
-
-def _count(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and their counts, holding little more than the distinct keys."""
-    keys, counts, pending = [], [], 0
-    for part in parts:
-        key, count = np.unique(part, return_counts=True)
-        keys.append(key)
-        counts.append(count)
-        pending += len(key)
-        if pending > _PENDING + 2 * len(keys[0]):
-            key, count = _sum_by_key(keys, counts)
-            keys, counts, pending = [key], [count], len(key)
-    return _sum_by_key(keys, counts)
+    return tokens, np.concatenate(([_END], tokens))[:-1], bounds + np.arange(len(bounds))
+
+
+def _first(*keys: np.ndarray) -> np.ndarray:
+    """First position of each distinct key among sorted ones."""
+    changes = np.zeros(max(len(keys[0]) - 1, 0), bool)
+    for key in keys:
+        changes |= key[1:] != key[:-1]
+    return np.flatnonzero(np.concatenate(([True], changes))) if len(keys[0]) else \
+        np.zeros(0, np.int64)
+
+
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, first) if len(first) else values[:0]
+
+
+def _sum_pairs(word: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple:
+    order = np.lexsort((context, word))
+    word, context, count = word[order], context[order], count[order]
+    first = _first(word, context)
+    return word[first], context[first], _sums(count, first)
+
+
+def _count(tables: Iterator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (word, context) pairs in order and their counts, holding little more than them."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    pending = 0
+    for table in tables:
+        word, context, _ = _tokens(table)
+        parts.append(_sum_pairs(word, context, np.ones(len(word), np.int64)))
+        pending += len(parts[-1][0])
+        if pending > _PENDING + len(parts[0][0]):
+            parts, pending = [_sum_pairs(*map(np.concatenate, zip(*parts, strict=True)))], 0
+    return _sum_pairs(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _by_range(key: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,80 +127,110 @@ def _flat(column) -> np.ndarray:
     return np.concatenate(chunks) if chunks else np.zeros(0, np.int64)
 
 
-def _frequent_words(docs: DataFrame, share: float) -> tuple[np.ndarray, int]:
-    """Words holding at least ``share`` of all tokens, and the number of tokens.
+def _keys(column) -> np.ndarray:
+    return _flat(column).astype(np.int64, copy=False).view(np.uint64)
 
-    Such a word reaches half that share in some task, or is close to it everywhere, so each
-    task reports at most ``2 / share`` words whatever the size of its input.
-    """
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, count = _count(word_hashes(s.column("text"))[0] for b in batches for s in slices(b))
-        total = int(count.sum())
-        keep = count >= max(1.0, share / 2 * total)
-        yield pa.record_batch({"word": pa.array([None, *key[keep].view(np.int64)], pa.int64()),
-                               "n": pa.array([total, *count[keep]], pa.int64())})
-
-    sums = docs.select("text").mapInArrow(local, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n"))
-    total = sums.where("word is null").first()
-    total = int(total["n"]) if total else 0
-    rows = sums.where(F.col("word").isNotNull() & (F.col("n") >= share * total)).collect()
-    words = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
-    return np.unique(np.append(words, _END)), total
-
-
-def _pair_counts(docs: DataFrame, contexts: np.ndarray, ranges: int) -> DataFrame:
+
+def _find(asked: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values of the asked keys, 0 for those not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(asked), values.dtype)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], 0)
+
+
+def _pair_key(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return word * np.uint64(0x9E3779B97F4A7C15) + context
+
+
+def _pair_counts(docs: DataFrame, ranges: int) -> DataFrame:
     """One row per key range: the sorted distinct pairs of the training texts and their counts."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, count = _count(_tokens(s, contexts)[0] for b in batches for s in slices(b))
-        owner, edges = _by_range(key, ranges)
-        yield pa.record_batch({"range": pa.array(owner), "keys": _lists(edges, key.view(np.int64)),
-                               "counts": _lists(edges, count)})
+        word, context, count = _count(s for b in batches for s in slices(b))
+        owner, edges = _by_range(word, ranges)
+        yield pa.record_batch({
+            "range": pa.array(owner), "words": _lists(edges, word.view(np.int64)),
+            "contexts": _lists(edges, context.view(np.int64)), "counts": _lists(edges, count)})
 
     def merge(table: pa.Table) -> pa.Table:
-        key, count = _sum_by_key([_flat(table["keys"]).view(np.uint64)], [_flat(table["counts"])])
-        edges = np.array([0, len(key)])
-        return pa.table({"range": table["range"].slice(0, 1),
-                         "keys": _lists(edges, key.view(np.int64)), "counts": _lists(edges, count)})
+        word, context, count = _sum_pairs(_keys(table["words"]), _keys(table["contexts"]),
+                                          _flat(table["counts"]))
+        edges = np.array([0, len(word)])
+        return pa.table({
+            "range": table["range"].slice(0, 1), "words": _lists(edges, word.view(np.int64)),
+            "contexts": _lists(edges, context.view(np.int64)), "counts": _lists(edges, count)})
 
-    schema = "range int, keys array<long>, counts array<long>"
-    return (docs.select("text").mapInArrow(local, schema).groupBy("range")
-            .applyInArrow(merge, schema))
+    return docs.select("text").mapInArrow(local, _PAIRS).groupBy("range").applyInArrow(merge, _PAIRS)
 
 
-def _parents(key: np.ndarray) -> np.ndarray:
-    """First position of each word among sorted pairs."""
-    word = key >> np.uint64(CONTEXT_BITS)
-    return np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))) if len(key) else \
-        np.zeros(0, np.int64)
+def _context_tables(model: DataFrame, ranges: int) -> DataFrame:
+    """Number of tables in the restaurant of every context, one row per key range of contexts."""
+    def add(context: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(context)
+        first = _first(context[order])
+        return context[order][first], _sums(tables[order], first)
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for contexts, tables in zip(batch["contexts"], batch["tables"], strict=True):
+                context, total = add(contexts.values.to_numpy().view(np.uint64),
+                                     tables.values.to_numpy().astype(float))
+                owner, edges = _by_range(context, ranges)
+                yield pa.record_batch({"range": pa.array(owner),
+                                       "places": _lists(edges, context.view(np.int64)),
+                                       "opened": _lists(edges, total)})
 
+    def merge(table: pa.Table) -> pa.Table:
+        context, total = add(_keys(table["places"]), _flat(table["opened"]))
+        edges = np.array([0, len(context)])
+        return pa.table({"range": table["range"].slice(0, 1),
+                         "places": _lists(edges, context.view(np.int64)),
+                         "opened": _lists(edges, total)})
 
-def _parent_share(first: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
-    """Probability of each word in the parent restaurant, whose customers are the tables of all
-    contexts."""
-    customers = np.add.reduceat(tables, first) if len(first) else tables
-    return (customers - totals.discount[0]) / (totals.strength + totals.customers[0])
+    schema = "range int, places array<long>, opened array<double>"
+    return (model.select("contexts", "tables").mapInArrow(local, schema)
+            .groupBy("range").applyInArrow(merge, schema))
 
 
-def sample_tables(key: np.ndarray, count: np.ndarray, totals: Totals, seed: int) -> np.ndarray:
-    """Average number of tables of each (context, word) pair over the Gibbs samples.
+def _totals(model: DataFrame) -> Totals:
+    names = list(Totals.__dataclass_fields__)
 
-    Words after an infrequent word are customers of the parent directly, so their number of
-    tables is their count; a pair seen once always has one table.
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, counts, tables in zip(batch["words"], batch["counts"], batch["tables"],
+                                             strict=True):
+                count, tables = counts.values.to_numpy(), tables.values.to_numpy().astype(float)
+                parent = _sums(tables, _first(words.values.to_numpy()))
+                sums = (count.sum(), (count == 1).sum(), (count == 2).sum(), parent.sum(),
+                        len(parent), (parent < 1.5).sum(), ((parent >= 1.5) & (parent < 2.5)).sum())
+                yield pa.record_batch({n: pa.array([float(v)])
+                                       for n, v in zip(names, sums, strict=True)})
+
+    row = (model.select("words", "counts", "tables")
+           .mapInArrow(local, ", ".join(f"{n} double" for n in names))
+           .agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in names)).first())
+    return Totals(*row)
+
+
+def sample_tables(word: np.ndarray, count: np.ndarray, opened: np.ndarray, totals: Totals,
+                  seed: int) -> np.ndarray:
+    """Average number of tables of each (word, context) pair over the Gibbs samples.
+
+    ``opened`` has the number of tables in the context of every pair seen more than once; a pair
+    seen once always has one table.
     """
     rng = np.random.default_rng(seed)
-    context = (key & _CONTEXT).astype(np.int64)
-    first = _parents(key)
-    tables = np.where(context == 0, count, 1).astype(float)
-    free = np.flatnonzero((context > 0) & (count > 1))
+    first = _first(word)
+    tables = np.ones(len(word))
+    free = np.flatnonzero(count > 1)
     if not len(free):
         return tables
-    word = np.searchsorted(first, free, "right") - 1
-    guests, place = count[free], context[free]
-    discount = totals.discount[place]
-    opening = totals.strength + discount * totals.tables[place]
+    dish = np.searchsorted(first, free, "right") - 1
+    guests = count[free]
+    discount = np.full(len(free), totals.discount)
+    opening = STRENGTH + discount * opened
     # A start near the expected number of tables; the sampler then moves from there.
-    odds = opening * _parent_share(first, tables, totals)[word]
+    odds = opening * totals.share(_sums(tables, first))[dish]
     start = np.clip(np.rint(odds * np.log1p(guests / odds)), 1, guests).astype(np.int64)
     ends = np.cumsum(start)
     index = np.arange(ends[-1]) - np.repeat(ends - start, start)
@@ -200,7 +238,7 @@ def sample_tables(key: np.ndarray, count: np.ndarray, totals: Totals, seed: int)
     mean = np.zeros(len(free))
     for step in range(BURN_IN + SAMPLES):
         tables[free] = np.add.reduceat(sizes > 0, np.append(0, ends[:-1]), dtype=np.int64)
-        odds = opening * _parent_share(first, tables, totals)[word]
+        odds = opening * totals.share(_sums(tables, first))[dish]
         sizes, ends = _reseat(sizes, ends, guests, odds, discount, rng)
         if step >= BURN_IN:
             mean += np.add.reduceat(sizes > 0, np.append(0, ends[:-1]), dtype=np.int64)
@@ -231,139 +269,139 @@ def _reseat(sizes: np.ndarray, ends: np.ndarray, guests: np.ndarray, odds: np.nd
     return np.insert(sizes, ends[added], 1), ends + np.cumsum(added)
 
 
-def _totals(model: DataFrame, contexts: int, sampled: Callable | None = None) -> Totals:
-    """Customers and tables of each context, summed by Spark from one row per range and context."""
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((4, contexts + 1))
-        for batch in batches:
-            for owner, keys, counts, *rest in zip(*(batch.column(i) for i in
-                                                    range(batch.num_columns)), strict=True):
-                key = keys.values.to_numpy().view(np.uint64)
-                count = counts.values.to_numpy()
-                context = (key & _CONTEXT).astype(np.int64)
-                tables = (rest[0].values.to_numpy() if rest else
-                          sampled(key, count, owner.as_py()) if sampled else
-                          np.where(context == 0, count, 1))
-                parent = np.add.reduceat(tables, _parents(key))
-                for i, value in enumerate((count, tables, count == 1, count == 2)):
-                    part = np.bincount(context, value, contexts + 1)
-                    sums[i, 1:] += part[1:]
-                sums[:, 0] += (parent.sum(), len(parent), (parent < 1.5).sum(),
-                               ((parent >= 1.5) & (parent < 2.5)).sum())
-        yield pa.record_batch({"context": pa.array(np.arange(contexts + 1)),
-                               **{f"s{i}": pa.array(sums[i]) for i in range(4)}})
-
-    rows = (model.mapInArrow(local, "context long, s0 double, s1 double, s2 double, s3 double")
-            .groupBy("context").agg(*(F.sum(f"s{i}").alias(f"s{i}") for i in range(4))).collect())
-    out = np.zeros((4, contexts + 1))
-    for row in rows:
-        out[:, row["context"]] = row[1:]
-    return Totals(*out)
-
-
-def _sampled_model(counts: DataFrame, totals: Totals) -> DataFrame:
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled(model: DataFrame, totals: Totals, ranges: int) -> DataFrame:
+    """``model`` with newly sampled tables, given the present number of tables per context."""
+    def wanted(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.unique(contexts[counts > 1])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tables = [sample_tables(k.values.to_numpy().view(np.uint64), c.values.to_numpy(), totals,
-                                    r.as_py()) for r, k, c in zip(*batch.columns, strict=True)]
-            edges = np.append(0, np.cumsum([len(t) for t in tables]))
-            flat = np.concatenate(tables).astype(np.float32) if tables else np.zeros(0, np.float32)
-            yield pa.record_batch({"range": batch.column(0), "keys": batch.column(1),
-                                   "counts": batch.column(2), "tables": _lists(edges, flat)})
-
-    return counts.mapInArrow(
-        local, "range int, keys array<long>, counts array<long>, tables array<float>")
-
-
-def _answer(asked: np.ndarray, key: np.ndarray, count: np.ndarray, tables: np.ndarray,
-            totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of each asked pair, and the training count of its word."""
-    backoff = totals.backoff()
-    context = (asked & _CONTEXT).astype(np.int64)
-    share, seen = np.full(len(asked), backoff[0]), np.zeros(len(asked), np.int64)
-    extra = np.zeros(len(asked))
-    if len(key):
-        first = _parents(key)
-        words = key[first] >> np.uint64(CONTEXT_BITS)
-        word = asked >> np.uint64(CONTEXT_BITS)
-        at = np.minimum(np.searchsorted(words, word), len(words) - 1)
-        known = words[at] == word
-        share = np.where(known, _parent_share(first, tables, totals)[at], share)
-        seen = np.where(known, np.add.reduceat(count, first)[at], 0)
-        at = np.minimum(np.searchsorted(key, asked), len(key) - 1)
-        extra = np.where((key[at] == asked) & (context > 0),
-                         (count[at] - totals.discount[context] * tables[at])
-                         / (totals.strength + totals.customers[context]), 0)
-    return np.log10(extra + np.where(context > 0, backoff[context], 1) * share), seen
+            for asker, contexts, counts in zip(*batch.columns, strict=True):
+                key = wanted(contexts.values.to_numpy().view(np.uint64), counts.values.to_numpy())
+                owner, edges = _by_range(key, ranges)
+                yield pa.record_batch({
+                    "range": pa.array(owner), "asked": _lists(edges, key.view(np.int64)),
+                    "asker": pa.array(np.full(len(owner), asker.as_py(), np.int32))})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        opened = _find(_keys(asked["asked"]), _keys(known["places"]), _flat(known["opened"]))
+        return pa.table({"asker": asked["asker"], "part": asked["range"],
+                         "opened": _lists(_edges(asked["asked"]), opened)})
+
+    def seat(pairs: pa.Table, answers: pa.Table) -> pa.Table:
+        word, context = _keys(pairs["words"]), _keys(pairs["contexts"])
+        count = _flat(pairs["counts"])
+        opened = _find(context[count > 1], wanted(context, count),
+                       _flat(answers.sort_by("part")["opened"]).astype(float))
+        tables = sample_tables(word, count, opened, totals, pairs["range"][0].as_py())
+        return pairs.append_column("tables", _lists(np.array([0, len(word)]),
+                                                    tables.astype(np.float32)))
+
+    answers = (model.select("range", "contexts", "counts")
+               .mapInArrow(ask, "range int, asked array<long>, asker int").groupBy("range")
+               .cogroup(_context_tables(model, ranges).groupBy("range"))
+               .applyInArrow(answer, "asker int, part int, opened array<double>"))
+    return (model.drop("tables").groupBy("range").cogroup(answers.groupBy("asker"))
+            .applyInArrow(seat, f"{_PAIRS}, tables array<float>"))
+
+
+def _edges(column) -> np.ndarray:
+    """Offsets of a column's lists."""
+    lengths = [c.value_lengths().to_numpy(zero_copy_only=False) for c in column.chunks]
+    return np.cumsum(np.concatenate(([0], *lengths))).astype(np.int32)
+
+
+def _score(kept: np.ndarray, seen: np.ndarray, opened: np.ndarray, share: np.ndarray,
+           totals: Totals) -> np.ndarray:
+    """log10 probability of tokens: ``kept`` is the discounted count of the pair, ``seen`` and
+    ``opened`` are the customers and tables of its context, ``share`` is the word's in the parent."""
+    return np.log10((kept + (STRENGTH + totals.discount * opened) * share) / (STRENGTH + seen))
 
 
 def language_model_scores(docs: DataFrame, held_out: str = "held_out",
-                          context_share: float = 0.002, block_tokens: int = 2_000_000) -> DataFrame:
+                          block_bytes: int = 12_000_000) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text`` and the boolean column ``held_out``).
 
-    The model learns from the rows that are not held out. A word with at least
-    ``context_share`` of all tokens (so at most ``1 / context_share`` words) has a restaurant of
-    its own. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (add-one unigram) and ``score``, both log10
-    probabilities of the whole text. Both models treat all unseen words as one event.
-    Without training rows every word is new and scores the same.
+    The model learns from the rows that are not held out. Returns ``doc_id``, ``held_out``,
+    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-one
+    unigram) and ``score``, both log10 probabilities of the whole text. Both models treat all
+    unseen words as one event. Without training rows every word is new and scores the same.
     """
-    if not 1 / ((1 << CONTEXT_BITS) - 2) <= context_share <= 1:
-        raise ValueError("context_share gives more contexts than keys can hold")
     shared_work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text",
                        F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
-    contexts, tokens = _frequent_words(docs, context_share)
-    blocks = math.ceil((tokens + 1) / block_tokens)
+    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    blocks = math.ceil((size + 1) / block_bytes)
     ranges = 8 * math.ceil(math.sqrt(blocks))
-    counts = _pair_counts(docs.where(~F.col("held_out")), contexts, ranges).checkpoint()
-    totals = _totals(counts, len(contexts))
-    totals = _totals(counts, len(contexts), lambda k, c, seed, t=totals: sample_tables(k, c, t, seed))
-    model = _sampled_model(counts, totals).checkpoint()
-    totals = _totals(model, len(contexts))
-    sizes = model.select(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("n")
-                         ).agg(F.coalesce(F.sum("n"), F.lit(0))).first()
-    train_tokens, vocabulary = int(sizes[0]), int(totals.tables[0])
+    model = _pair_counts(docs.where(~F.col("held_out")), ranges).withColumn(
+        "tables", F.transform("counts", lambda _: F.lit(1.0).cast("float"))).checkpoint()
+    for _ in range(2):
+        model = _sampled(model, _totals(model), ranges).checkpoint()
+    totals = _totals(model)
+    model = model.join(_context_tables(model, ranges), "range", "left")
 
     def ask(table: pa.Table) -> pa.Table:
-        key, _ = _count(_tokens(s, contexts)[0] for s in slices(table))
-        owner, edges = _by_range(key, ranges)
+        word, context, _ = _count(slices(table))
+        owner, edges = _by_range(word, ranges)
         block = np.repeat(table["block"][0].as_py(), len(owner)).astype(np.int32)
         return pa.table({"range": pa.array(owner), "block": pa.array(block),
-                         "asked": _lists(edges, key.view(np.int64))})
+                         "words": _lists(edges, word.view(np.int64)),
+                         "contexts": _lists(edges, context.view(np.int64))})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        key = _flat(known["keys"]).view(np.uint64)
-        score, seen = _answer(_flat(asked["asked"]).view(np.uint64), key, _flat(known["counts"]),
-                              _flat(known["tables"]), totals)
-        edges = np.append(0, np.cumsum(asked["asked"].combine_chunks().value_lengths().to_numpy()
-                                       if asked.num_rows else []))
-        return pa.table({"block": asked["block"], "range": asked["range"],
-                         "score": _lists(edges, score.astype(np.float32)),
-                         "seen": _lists(edges, seen)})
+        word, count, tables = _keys(known["words"]), _flat(known["counts"]), _flat(known["tables"])
+        first = _first(word)
+        seen, customers = _sums(count, first), _sums(tables.astype(float), first)
+        pair = _pair_key(word, _keys(known["contexts"]))
+        order = np.argsort(pair)
+        pair, kept = pair[order], (count - totals.discount * tables)[order]
+        places, opened = _keys(known["places"]), _flat(known["opened"]).astype(float)
+        out = []
+        for row in range(asked.num_rows):
+            part = asked.slice(row, 1)
+            words = _keys(part["words"])
+            some = words[_first(words)]
+            out.append((_find(_pair_key(words, _keys(part["contexts"])), pair, kept)
+                        .astype(np.float32), _find(some, word[first], seen),
+                        _find(some, word[first], customers), _find(some, places, opened)))
+        columns = {name: _lists(np.cumsum([0, *map(len, lists)]), np.concatenate(lists))
+                   for name, lists in zip(("kept", "seen", "customers", "opened"),
+                                          zip(*out, strict=True), strict=True)} if out else {
+            name: pa.array([], pa.list_(pa.float64())) for name in
+            ("kept", "seen", "customers", "opened")}
+        return pa.table({"block": asked["block"], "range": asked["range"], **columns})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("range")
-        key, _ = _count(_tokens(s, contexts)[0] for s in slices(texts))
-        logs, seen = _flat(answers["score"]).astype(float), _flat(answers["seen"])
-        base = np.log10((seen + 1) / (train_tokens + vocabulary + 1))
+        word, context, _ = _count(slices(texts))
+        pair = _pair_key(word, context)
+        order = np.argsort(pair)
+        pair, kept = pair[order], _flat(answers["kept"])[order]
+        word = word[_first(word)]
+        seen, opened = _flat(answers["seen"]), _flat(answers["opened"])
+        share = totals.share(_flat(answers["customers"]))
+        base = np.log10((seen + 1) / (totals.tokens + totals.words + 1))
         out = []
         for part in slices(texts):
-            asked, bounds = _tokens(part, contexts)
-            at = np.searchsorted(key, asked)
+            tokens, before, bounds = _tokens(part)
+            at, place = np.searchsorted(word, tokens), np.searchsorted(word, before)
+            logs = _score(kept[np.searchsorted(pair, _pair_key(tokens, before))].astype(float),
+                          seen[place], opened[place], share[at], totals)
             out.append((np.diff(bounds), row_sums((seen[at] > 0).astype(np.int64), bounds),
-                        row_sums(base[at], bounds), row_sums(logs[at], bounds)))
+                        row_sums(base[at], bounds), row_sums(logs, bounds)))
         n, known, low, high = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
                          "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
-                         "train_tokens": pa.array(np.full(len(n), train_tokens)),
+                         "train_tokens": pa.array(np.full(len(n), int(totals.tokens))),
                          "base_score": pa.array(low), "score": pa.array(high)})
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     texts = docs.withColumn("block", block).groupBy("block")
-    answers = (texts.applyInArrow(ask, "range int, block int, asked array<long>").groupBy("range")
+    answers = (texts.applyInArrow(ask, "range int, block int, words array<long>, "
+                                       "contexts array<long>").groupBy("range")
                .cogroup(model.groupBy("range"))
-               .applyInArrow(answer, "block int, range int, score array<float>, seen array<long>"))
+               .applyInArrow(answer, "block int, range int, kept array<float>, seen array<long>, "
+                                     "customers array<double>, opened array<double>"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return texts.cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, "
