@@ -66,6 +66,29 @@ def test_sampled_probabilities_sum_to_one():
         assert math.isclose((10 ** log).sum(), 1, rel_tol=1e-6)
 
 
+def test_frequent_pairs_have_the_exact_mean_number_of_tables():
+    for discount in (0.3, 0.75):
+        seating = py.Seating(discount, 3000, 500.0)
+        row = np.array([0.0])
+        for n in range(1, 3001):
+            if n in (2, 3, 24, 64, 67, 230, 3000):
+                for odds in (0.01, 0.7, 4.0, 60.0, 400.0):
+                    tables = np.arange(1, n + 1)
+                    weight = row + tables * math.log(odds)
+                    weight = np.exp(weight - weight.max())
+                    weight /= weight.sum()
+                    mean = weight @ tables
+                    deviation = math.sqrt(weight @ (tables - mean) ** 2)
+                    drawn = seating.draw(np.full(20_000, n), np.full(20_000, odds),
+                                         np.random.default_rng(n))
+                    case = (discount, n, odds, mean, drawn.mean(), deviation, drawn.std())
+                    assert abs(drawn.mean() - mean) < 0.01 * mean + 0.03 * deviation, case
+                    assert abs(drawn.std() - deviation) < 0.1 * deviation + 0.02, case
+            tables = np.arange(1, n + 1)
+            row = np.logaddexp(np.append(row + np.log(n - discount * tables), -np.inf),
+                               np.append(-np.inf, row))
+
+
 def test_rare_words_have_contexts_too(documents):
     """Made-up pairs: each of 1000 first words is always followed by its own second word."""
     rows = [" ".join(f"a{i} b{i}" for i in random.Random(n).sample(range(1000), 200))

@@ -2,8 +2,9 @@
 
 Every training word has a restaurant of its own for the words that follow it. All of them share
 one parent restaurant, whose new tables stand for words never seen in training. Seating is
-sampled by Gibbs: a random customer of each dish leaves its table and is seated again, by the
-usual Pitman-Yor odds. The predictive probabilities average the samples taken after a burn-in.
+sampled by Gibbs: in every round all customers of each dish are seated again at once, by drawing
+their number of tables given those of the other dishes. The predictive probabilities average the
+samples taken after a burn-in.
 
 How the work is spread (no step holds the vocabulary or the corpus in one place):
 
@@ -212,6 +213,93 @@ def _totals(model: DataFrame) -> Totals:
     return Totals(*row)
 
 
+class Seating:
+    """Draws the number of tables at which the customers of a dish sit.
+
+    With ``n`` customers and odds ``a`` of a new table, ``t`` tables have a probability
+    proportional to ``S(n, t) a^t``, where ``S`` are the Stirling numbers generalised by the
+    discount. One table and a binomial number of others, whose chance varies by a beta
+    distribution where needed, are drawn with the mean and variance of that distribution. Both
+    moments are exact up to ``EXACT`` customers, come from a saddle point of the generating
+    function above, and are interpolated between the points of a grid.
+    """
+    EXACT, STEP, LEAST = 64, 0.1, -18.0
+
+    def __init__(self, discount: float, most: int, odds: float) -> None:
+        self.discount = discount
+        logs = self.LEAST + self.STEP * np.arange(
+            int((max(math.log(odds), 0) - self.LEAST) / self.STEP) + 3)
+        more = max(math.ceil(math.log(max(most / self.EXACT, 1)) / self.STEP), 0) + 1
+        above = self.EXACT * np.exp(self.STEP * np.arange(1, more + 1))
+        self.customers = np.log(np.concatenate((np.arange(2, self.EXACT + 1), above)))
+        added, spread = [], []
+        row = np.array([1.0])
+        for n in range(1, self.EXACT):
+            tables = np.arange(1, n + 1)
+            row = np.append(row * (n - discount * tables), 0) + np.append(0, row)
+            weight = np.log(row) + np.outer(logs, np.arange(n + 1))
+            weight = np.exp(weight - weight.max(axis=1, keepdims=True))
+            weight /= weight.sum(axis=1, keepdims=True)
+            mean = weight @ np.arange(n + 1)
+            added.append(mean)
+            spread.append(weight @ np.arange(n + 1) ** 2 - mean ** 2)
+        for n in above:
+            mean = np.gradient(self._log_sum(discount, n, np.exp(logs)), self.STEP, edge_order=2)
+            added.append(mean)
+            spread.append(np.gradient(mean, self.STEP, edge_order=2))
+        added, spread = np.maximum(added, 1e-12), np.array(spread)
+        self.added = np.log(added)
+        self.spread = spread / added
+
+    @staticmethod
+    def _log_sum(discount: float, n: float, odds: np.ndarray) -> np.ndarray:
+        """``log sum S(n, t) a^(t - 1)`` up to a constant, by the saddle point ``1 - y``."""
+        low, high = np.full(len(odds), -80.0), np.full(len(odds), -1e-12)
+        for _ in range(60):
+            middle = (low + high) / 2
+            y = np.exp(middle)
+            over = (1 - y) * (odds * y ** (discount - 1) + (1 - discount) / y) > n - 1
+            low, high = np.where(over, middle, low), np.where(over, high, middle)
+        y = np.exp((low + high) / 2)
+        x = 1 - y
+        bend = n - 1 + x * x * (1 - discount) * (odds * y ** (discount - 2) + y ** -2)
+        return (odds * (1 - y ** discount) / discount - (1 - discount) * np.log(y)
+                - (n - 1) * np.log1p(-y) - np.log(bend) / 2)
+
+    def draw(self, customers: np.ndarray, odds: np.ndarray,
+             rng: np.random.Generator) -> np.ndarray:
+        # Two customers, the most frequent case, need no moments.
+        out = 1 + (rng.random(len(odds)) * (odds + 1 - self.discount) < odds)
+        more = np.flatnonzero(customers > 2)
+        out[more] = self._draw_more(customers[more], odds[more], rng)
+        return out
+
+    def _draw_more(self, customers: np.ndarray, odds: np.ndarray,
+                   rng: np.random.Generator) -> np.ndarray:
+        size = np.log(customers)
+        i = np.clip(np.searchsorted(self.customers, size, "right") - 1, 0, len(self.customers) - 2)
+        right = np.clip((size - self.customers[i]) / (self.customers[i + 1] - self.customers[i]), 0, 1)
+        at = np.clip((np.log(odds) - self.LEAST) / self.STEP, 0, self.added.shape[1] - 1.001)
+        j = at.astype(np.int64)
+        up = at - j
+
+        def between(grid: np.ndarray) -> np.ndarray:
+            return ((1 - right) * ((1 - up) * grid[i, j] + up * grid[i, j + 1])
+                    + right * ((1 - up) * grid[i + 1, j] + up * grid[i + 1, j + 1]))
+
+        most = customers - 1
+        mean = np.minimum(np.exp(between(self.added)), most * (1 - 1e-9))
+        spread = np.maximum(between(self.spread), 1e-9)
+        events = np.clip(np.rint(mean / np.maximum(1 - spread, 1e-9)), np.ceil(mean), most)
+        chance = mean / events
+        # Share of the variance that no binomial of at most ``most`` events has.
+        wider = (spread / (1 - mean / most) - 1) / (most - 1)
+        wide = np.flatnonzero((events == most) & (wider > 1e-9))
+        weight = 1 / np.minimum(wider[wide], 0.99) - 1
+        chance[wide] = rng.beta(chance[wide] * weight, (1 - chance[wide]) * weight)
+        return 1 + rng.binomial(events.astype(np.int64), chance)
+
+
 def sample_tables(word: np.ndarray, count: np.ndarray, opened: np.ndarray, totals: Totals,
                   seed: int) -> np.ndarray:
     """Average number of tables of each (word, context) pair over the Gibbs samples.
@@ -227,48 +315,18 @@ def sample_tables(word: np.ndarray, count: np.ndarray, opened: np.ndarray, total
         return tables
     dish = np.searchsorted(first, free, "right") - 1
     guests = count[free]
-    discount = np.full(len(free), totals.discount)
-    opening = STRENGTH + discount * opened
-    # A start near the expected number of tables; the sampler then moves from there.
-    odds = opening * totals.share(_sums(tables, first))[dish]
-    start = np.clip(np.rint(odds * np.log1p(guests / odds)), 1, guests).astype(np.int64)
-    ends = np.cumsum(start)
-    index = np.arange(ends[-1]) - np.repeat(ends - start, start)
-    sizes = np.repeat(guests // start, start) + (index < np.repeat(guests % start, start))
+    opening = STRENGTH + totals.discount * opened
+    seating = Seating(totals.discount, int(guests.max()), float(opening.max()))
     mean = np.zeros(len(free))
     for step in range(BURN_IN + SAMPLES):
-        tables[free] = np.add.reduceat(sizes > 0, np.append(0, ends[:-1]), dtype=np.int64)
         odds = opening * totals.share(_sums(tables, first))[dish]
-        sizes, ends = _reseat(sizes, ends, guests, odds, discount, rng)
+        tables[free] = seating.draw(guests, odds, rng)
         if step >= BURN_IN:
-            mean += np.add.reduceat(sizes > 0, np.append(0, ends[:-1]), dtype=np.int64)
+            mean += tables[free]
     tables[free] = mean / SAMPLES
     return tables
 
 
-def _reseat(sizes: np.ndarray, ends: np.ndarray, guests: np.ndarray, odds: np.ndarray,
-            discount: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Move one random customer of every dish. ``sizes`` lists the tables of all dishes, those
-    of dish ``i`` up to ``ends[i]``; an emptied table stays with size 0."""
-    starts = np.append(0, ends[:-1])
-    seats = np.cumsum(sizes)
-    left = np.searchsorted(seats, seats[starts] - sizes[starts] + rng.integers(0, guests), "right")
-    sizes[left] -= 1
-    weight = np.maximum(sizes - np.repeat(discount, ends - starts), 0)
-    reach = np.cumsum(weight)
-    low = reach[starts] - weight[starts]
-    joined = reach[ends - 1] - low
-    draw = rng.random(len(guests)) * (joined + odds)
-    opens = (draw >= joined) | (joined <= 0)
-    chosen = np.clip(np.searchsorted(reach, low + draw, "right"), starts, ends - 1)
-    # Rounding may point at an emptied table, where nobody can join; opening it is the same.
-    sizes[chosen[~opens]] += 1
-    reuse = opens & (sizes[left] == 0)
-    sizes[left[reuse]] = 1
-    added = opens & ~reuse
-    return np.insert(sizes, ends[added], 1), ends + np.cumsum(added)
-
-
 def _sampled(model: DataFrame, totals: Totals, ranges: int) -> DataFrame:
     """``model`` with newly sampled tables, given the present number of tables per context."""
     def wanted(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
