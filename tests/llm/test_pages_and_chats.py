@@ -86,3 +86,15 @@ def test_chat_branches_and_control_strings(spark):
         ("user", trick), ("assistant", trick), ("us\ner", ""), ("assistant", "bye")]
     assert got[1]["loss"] == trick + "bye" and got[2]["loss"] == ""
     assert format_best_branches(messages, branches=5).where("tree_id = 1").count() == 2
+
+
+def test_messages_without_a_tree_id_form_one_tree(spark):
+    """Made-up chat turns."""
+    rows = [(None, 1, None, "user", "hello", 1.0), (None, 2, 1, "assistant", "hi", 1.0),
+            (7, 1, None, "user", "alone", 1.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, "
+                                           "role string, text string, score double")
+    out = format_best_branches(messages)
+    got = {r["tree_id"]: [tuple(t) for t in r["turns"]] for r in out.select(
+        "tree_id", read_turns(out["formatted"]).alias("turns")).collect()}
+    assert got == {None: [("user", "hello"), ("assistant", "hi")], 7: [("user", "alone")]}

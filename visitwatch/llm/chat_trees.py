@@ -43,7 +43,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ``tree_id``, ``leaf_id``, ``message_id`` and ``above`` (steps up from the leaf).
 
     A message whose parent is NULL or absent is a root. Messages that answer each other in a
-    circle have no root and are left out. Of repeated ids in a tree one row counts.
+    circle have no root and are left out. Of repeated ids in a tree one row counts. Rows are joined
+    by ``tree_id``, so it must not be NULL.
     """
     shared_work_dir(messages.sparkSession)
     nodes = (messages.groupBy("tree_id", "message_id").agg(F.min("parent_id").alias("parent_id"))
@@ -78,10 +79,12 @@ def format_best_branches(messages: DataFrame, branches: int = 1,
     """One text for each of the ``branches`` best paths of every tree.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
-    a NULL score counts as 0, a NULL role or text is empty, other columns are not read. Equal
-    branches are ordered by leaf. Returns ``tree_id``, ``leaf_id``, ``score``, ``formatted`` and
+    a NULL score counts as 0, a NULL role or text is empty, other columns are not read. Messages
+    with a NULL ``tree_id`` form one tree. Equal branches are ordered by leaf. Returns ``tree_id``, ``leaf_id``, ``score``, ``formatted`` and
     ``loss_spans``: start (from 0) and length of every text by ``learn_from`` in ``formatted``.
     """
+    # Joins find a NULL inside a struct equal to another.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     content = messages.select("tree_id", "message_id", "role", "text",
                               F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     content = content.dropDuplicates(["tree_id", "message_id"])
@@ -106,7 +109,8 @@ def format_best_branches(messages: DataFrame, branches: int = 1,
     return (turns.groupBy("tree_id", "leaf_id").agg(
         F.first("branch_score").alias("score"),
         F.array_join(in_order["turn"], "").alias("formatted"),
-        F.array_sort(F.collect_list(span)).alias("loss_spans")))
+        F.array_sort(F.collect_list(span)).alias("loss_spans"))
+        .withColumn("tree_id", F.col("tree_id.id")))
 
 
 def read_turns(formatted: Column) -> Column:
