@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitwatch.llm.alignment import align_tokens
 from visitwatch.llm.byte_pair_texts import decode_ids, encode_texts, ids_digest
 from visitwatch.llm.decontamination import contaminated_documents
 from visitwatch.llm.languages import identify_languages, learn_profiles
+from visitwatch.llm.lexical_search import rank_documents
+from visitwatch.llm.packing import cut_documents, pack_pieces
 from visitwatch.llm.page_text import extract_text
 from visitwatch.llm.pitman_yor import language_model_scores
 from visitwatch.llm.quality_rules import (
@@ -84,3 +87,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page."""
     return extract_text(read(spark, folder, "pages"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between two tokenizations of every document."""
+    return align_tokens(read(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"),
+                        vocabulary_file("piece_bpe_32k.model"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = cut_documents(read(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json"),
+                           with_ids=False)
+    return pack_pieces(pieces)

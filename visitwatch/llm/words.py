@@ -68,11 +68,12 @@ def slices(table: pa.RecordBatch | pa.Table, text: str = "text",
         row = end
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array | pa.ChunkedArray,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each row the range of its words: row ``i`` owns
-    ``hashes[bounds[i]:bounds[i + 1]]``."""
+    ``hashes[bounds[i]:bounds[i + 1]]``. ``between`` tells which bytes separate words."""
     data, offsets = buffers(column)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = inside.copy()
