@@ -23,7 +23,7 @@ from visitwatch.llm.vocabularies import byte_pairs, sentence_pieces
 from visitwatch.llm.words import row_sums, slices
 from visitwatch.session import new_run_dir
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _COUNTS = ("n_a", "n_b", "n_groups")
 
 
