@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitwatch.llm.words import buffers, slices
+from visitwatch.llm.words import buffers, row_sums, slices
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
-_GRAM_BITS, _ROWS, _BOUNDARY = 48, 1 << 14, 1
+# A text has up to a few hundred n-grams, so slices of short texts are bounded by their number.
+_SLICE_BYTES, _ROWS = 1 << 20, 1 << 12
+_GRAM_BITS, _BOUNDARY = 48, 1
 
 
 @lru_cache(1)
@@ -67,8 +69,7 @@ def _rankings(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
     """The ``size`` most frequent n-grams of each owner: owner, n-gram and rank from 0. Equal
     counts are ordered by n-gram."""
     owner = keys >> _GRAM_BITS
-    order = np.sort(owner << 49 | ((1 << 20) - 1 - np.minimum(counts, (1 << 20) - 1)) << 29
-                    | np.arange(len(keys))) & ((1 << 29) - 1)
+    order = np.lexsort((-counts, owner))
     owner = owner[order]
     rank = np.arange(len(order)) - np.searchsorted(owner, owner)
     top = rank < size
@@ -77,7 +78,7 @@ def _rankings(keys: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
 
 def _row_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, _ROWS):
-        yield from slices(batch.slice(start, _ROWS))
+        yield from slices(batch.slice(start, _ROWS), size=_SLICE_BYTES)
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
@@ -126,9 +127,9 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]],
     names = sorted(profiles)
     keep = [name for name in keep if name not in ("lang_pred", "score")]
     known = np.unique(np.array([g for name in names for g in profiles[name]], np.int64))
-    place = np.full((len(known) + 1, max(len(names), 1)), -1, np.int32)
+    place = np.full((max(len(names), 1), len(known) + 1), -1)
     for i, name in enumerate(names):
-        place[np.searchsorted(known, profiles[name]), i] = np.arange(len(profiles[name]))
+        place[i, np.searchsorted(known, profiles[name])] = np.arange(len(profiles[name]))
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,11 +138,12 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]],
                 owner, gram, rank = _rankings(*_gram_counts(codes, rows), size)
                 at = np.searchsorted(known, gram)
                 found = np.append(known, -1)[at] == gram
-                wanted = place[np.where(found, at, len(known))]
-                away = np.where(wanted < 0, size, np.abs(wanted - rank[:, None]))
+                at = np.where(found, at, len(known))
                 edges = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                sums = np.concatenate((np.zeros((1, away.shape[1]), np.int64), away.cumsum(0)))
-                distance = sums[edges[1:]] - sums[edges[:-1]]
+                distance = np.empty((part.num_rows, len(place)), np.int64)
+                for i, wanted in enumerate(place):
+                    away = np.where(wanted[at] < 0, size, np.abs(wanted[at] - rank))
+                    distance[:, i] = row_sums(away, edges)
                 best = distance.argmin(1)
                 score = 1 - distance.min(1) / np.maximum(size * np.diff(edges), 1)
                 known_row = has_letter & bool(names)
