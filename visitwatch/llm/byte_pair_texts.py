@@ -20,14 +20,17 @@ from visitwatch.llm.vocabularies import SPLIT_PATTERN, byte_pairs
 from visitwatch.llm.words import slices
 
 CHUNK, OVERLAP = 32_768, 1_024
+_DECODED_ROWS = 256
 # Matches this close to the end of a chunk may have been cut short.
 _MARGIN = 3
+_SPACED = regex.compile(r" \S")
 
 
-def _boundaries(text: str, chunk: int, overlap: int) -> tuple[list[int], list[int]]:
+def _boundaries(text: str, chunk: int, overlap: int) -> tuple[list[int], list[int], list[int]]:
     """Word boundaries of a chunk inside the overlap with the chunk before (from its start) and
     with the next one (from that one's start). Boundaries after white space are left out in the
-    latter: how white space is split depends on what follows."""
+    latter: how white space is split depends on what follows. Last come those of the latter at a
+    single space, where a word starts whatever precedes it."""
     head, tail = [0], []
     for match in regex.finditer(SPLIT_PATTERN, text):
         end = match.end()
@@ -35,12 +38,12 @@ def _boundaries(text: str, chunk: int, overlap: int) -> tuple[list[int], list[in
             head.append(end)
         if chunk <= end <= len(text) - _MARGIN and not text[end - 1].isspace():
             tail.append(end - chunk)
-    return head, tail
+    return head, tail, [at for at in tail if _SPACED.match(text, at + chunk)]
 
 
 def _pieces(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
-    """``row``, ``piece`` and ``text``: each text cut where its chunks resynchronise. A text in
-    which some neighbours have no boundary in common stays whole."""
+    """``row``, ``piece`` and ``text``: each text cut where its chunks resynchronise. Neighbours
+    without a boundary in common stay together; after them only cuts at single spaces count."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cuts = [_boundaries(t, chunk, overlap) for t in batch.column("text").to_pylist()]
@@ -48,27 +51,31 @@ def _pieces(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
             yield pa.record_batch({
                 "row": batch.column("row"), "piece": batch.column("piece"),
                 "text": batch.column("text"), "head": pa.array([c[0] for c in cuts], kind),
-                "tail": pa.array([c[1] for c in cuts], kind)})
+                "tail": pa.array([c[1] for c in cuts], kind),
+                "spaced": pa.array([c[2] for c in cuts], kind)})
 
     last = F.ceil(F.length("text") / chunk).cast("int") - 1
     chunks = (long_texts.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
               .select("row", "piece", F.substring(
                   F.col("text"), F.col("piece") * chunk + 1, F.lit(chunk + overlap)).alias("text"))
               .repartition("row", "piece")
-              .mapInArrow(local, "row long, piece int, text string, head array<int>, tail array<int>"))
-    order, whole = Window.partitionBy("row").orderBy("piece"), Window.partitionBy("row")
+              .mapInArrow(local, "row long, piece int, text string, head array<int>, "
+                                 "tail array<int>, spaced array<int>"))
+    order = Window.partitionBy("row").orderBy("piece")
     following = F.lead("head").over(order)
+    agreed = F.array_min(F.array_intersect("tail", following))
+    spaced = F.array_min(F.array_intersect("spaced", following))
     chunks = (chunks.withColumn("is_last", following.isNull())
-              .withColumn("end", F.array_min(F.array_intersect("tail", following)))
+              .withColumn("agreed", agreed).withColumn("spaced", spaced)
+              .withColumn("in_step", F.min(F.col("agreed").isNotNull()).over(order))
+              .withColumn("end", F.when(F.col("in_step"), F.col("agreed")).otherwise(F.col("spaced")))
               .withColumn("start", F.coalesce(F.lag("end").over(order), F.lit(0)))
-              .withColumn("agree", F.min(F.col("is_last") | F.col("end").isNotNull()).over(whole)))
-    length = F.when(F.col("is_last"), F.length("text")).otherwise(
-        F.col("end") + chunk) - F.col("start")
-    part = F.when(F.col("agree"), F.substring(F.col("text"), F.col("start") + 1, length)).otherwise(
-        F.substring(F.col("text"), F.lit(1), F.when(F.col("is_last"), F.length("text"))
-                    .otherwise(chunk)))
+              .withColumn("cuts", F.count("end").over(order) - F.col("end").isNotNull().cast("int")))
+    stop = F.when(F.col("is_last"), F.length("text")).otherwise(
+        F.coalesce(F.col("end"), F.lit(0)) + chunk)
+    part = F.substring(F.col("text"), F.col("start") + 1, stop - F.col("start"))
     parts = F.array_sort(F.collect_list(F.struct("chunk", "part")))
-    return (chunks.select("row", F.when(F.col("agree"), F.col("piece")).otherwise(0).alias("piece"),
+    return (chunks.select("row", F.col("cuts").cast("int").alias("piece"),
                           F.col("piece").alias("chunk"), part.alias("part"))
             .groupBy("row", "piece").agg(F.array_join(parts["part"], "").alias("text")))
 
@@ -82,8 +89,8 @@ def _encoded(texts: DataFrame, ranks: bytes) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
-                ends = np.append(0, np.cumsum([len(i) // 4 for i in ids])).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                ends = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+                values = pa.array(np.concatenate(ids))
                 yield pa.record_batch({**{c: part.column(c) for c in others},
                                        "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
 
@@ -114,12 +121,11 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(ranks)
         for batch in batches:
-            lists = batch.column("ids")
-            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-            values = lists.flatten().to_numpy()
-            yield batch.append_column("decoded", pa.array(
-                [encoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)],
-                pa.binary()))
+            for start in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(start, _DECODED_ROWS)
+                yield part.append_column("decoded", pa.array(
+                    [encoder.decode(ids.values.to_numpy()) for ids in part.column("ids")],
+                    pa.binary()))
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
