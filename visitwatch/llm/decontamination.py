@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 MASKS = ((0, 1, 3, 5), (0, 2, 3, 6))
 SPAN = 7
 WINDOW, OVERLAP = 20, 0.8
+LEAST_WORDS = 8
 # Benchmark seeds up to this number (about 300 bytes each) are broadcast; more are shuffled.
 BROADCAST_SEEDS = 500_000
 
@@ -110,9 +111,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame,
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap")))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame,
-                         overlap: float = OVERLAP) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark passage, all columns kept."""
-    found = (contaminated_documents(docs, benchmark, overlap)
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP,
+                         least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark passage, all columns kept.
+
+    Items of fewer than ``least_words`` words delete nothing, as ordinary texts contain them too;
+    ``contaminated_documents`` reports them.
+    """
+    telling = benchmark.where(F.size(_word_hashes(F.col("text"))) >= least_words)
+    found = (contaminated_documents(docs, telling, overlap)
              .select(F.col("doc_id").alias("_found")).distinct())
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
