@@ -25,7 +25,10 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the rules learned from the labelled documents accept."""
-    features = rule_features(text_statistics(docs))
+    # Both learning and judging need the statistics, which cost more than a copy of the texts.
+    path = new_run_dir(spark, "quality")
+    rule_features(text_statistics(docs)).write.parquet(path)
+    features = spark.read.parquet(path)
     labels = read(spark, sf_dir, "labels").select("doc_id", "quality")
     rules = learn_rules(features.drop("text").join(labels, "doc_id"))
     return judge(features, rules).where("kept").select(docs.columns)
