@@ -10,17 +10,13 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("status_log", "publishers", "campaigns", "adgroups", "adgroup_budgets",
-          "adgroup_targeting", "ad_delivery", "true_visits", "online_visits",
-          "offline_visits", "account_rollout")
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
+                        f"read_parquet('{os.path.join(data_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

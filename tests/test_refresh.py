@@ -217,3 +217,43 @@ def test_a_wrong_input_column_stops_a_job_before_it_writes(spark, small_dir, tmp
     with pytest.raises(ValueError, match="account_rollout.rollout_date"):
         publish_jobs.publish_default_enabled_accounts(spark, source, f"{tmp_path}/accounts")
     assert not (tmp_path / "accounts").exists()
+
+
+def test_refresh_all_reports_outputs_that_are_not_ready(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/status_log.parquet")
+    source = TableFolder(spark, small_dir, frames={
+        "status_log": log.where("key not in ('visits_ca', 'delivery_summary')")})
+    for _ in range(2):
+        report = {r["output"]: r
+                  for r in publish_jobs.refresh_all(spark, source, f"{tmp_path}/out").collect()}
+        assert len(report) == 7
+        for name in ("true_visits_ca", "campaign_delivery"):
+            assert (report[name]["first_day"], report[name]["rows"]) == (None, 0)
+        assert report["true_visits_us"]["rows"] > 0
+    publish_jobs.refresh_all(spark, small_dir, f"{tmp_path}/out")
+    expected = publish_jobs.refresh_daily_true_visits(spark, small_dir)
+    got = publish_jobs.read_daily_true_visits(spark, f"{tmp_path}/out/true_visits")
+    assert normalise(map(tuple, got.collect())) == normalise(map(tuple, expected.collect()))
+
+
+def test_a_run_without_new_days_registers_what_is_missing(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-06", "2024-03-05")
+    again = refresh.refresh_daily_table(spark, path, _builder(spark, []), "2024-03-06",
+                                        "2024-03-05", register_as="late_listing")
+    assert not again.wrote
+    listed = refresh.listed_partitions(spark, "late_listing").collect()
+    assert sorted(tuple(r) for r in listed) == [("late_listing", "2024", "03", "05", 1),
+                                                ("late_listing", "2024", "03", "06", 1)]
+
+
+def test_monthly_batches_keep_finished_months(spark, tmp_path):
+    calls, path = [], f"{tmp_path}/t"
+    refresh.refresh_daily_table(spark, path, _builder(spark, calls), "2024-03-02", "2023-12-30",
+                                until="2024-01-31", batch_days=None)
+    refresh.refresh_daily_table(spark, path, _builder(spark, calls), "2024-03-02", "2023-12-30",
+                                batch_days=None)
+    assert calls == [(d("2023-12-30"), d("2023-12-31")), (d("2024-01-01"), d("2024-01-31")),
+                     (d("2024-02-01"), d("2024-02-29")), (d("2024-03-01"), d("2024-03-02"))]
+    runs = {r["day"]: r["run"] for r in refresh.committing_runs(spark, path).collect()}
+    assert (runs[d("2024-01-31")], runs[d("2024-02-01")]) == (1, 2)

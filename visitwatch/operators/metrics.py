@@ -59,6 +59,37 @@ def visit_spikes(comparison: DataFrame, keys: Sequence[str] = ("tenant_id",), da
                                                F.lit(False))))
 
 
+def visit_incidents(comparison: DataFrame, missing_hours: DataFrame) -> DataFrame:
+    """Spikes of a tenant on consecutive days as one incident, with what may explain it: the
+    campaign with the most offline visits in these days (the lowest id of equal ones) and its
+    share, and the number of ``missing_hours`` rows (``day``, one per unlogged hour).
+
+    The window numbers at most one row per tenant and day.
+    """
+    order = Window.partitionBy("tenant_id").orderBy("visit_date")
+    days = (visit_spikes(comparison).where("is_spike")
+            .withColumn("run", F.date_sub("visit_date", F.row_number().over(order)))
+            .join(missing_hours.groupBy(F.col("day").alias("visit_date"))
+                  .agg(F.count("*").alias("missing")), "visit_date", "left"))
+    incidents = days.groupBy("tenant_id", "run").agg(
+        F.min("visit_date").alias("first_day"), F.max("visit_date").alias("last_day"),
+        F.count("*").alias("days"), F.sum("offline_visits").alias("offline_visits"),
+        F.sum(F.col("offline_visits") - F.col("baseline")).alias("excess_visits"),
+        F.coalesce(F.sum("missing"), F.lit(0)).alias("missing_hours"))
+    campaigns = (comparison.groupBy("tenant_id", "campaign_id",
+                                    F.col("visit_date").try_cast("date").alias("visit_date"))
+                 .agg(F.sum("offline_visits").alias("visits"))
+                 .join(days.select("tenant_id", "visit_date", "run"), ["tenant_id", "visit_date"])
+                 .groupBy("tenant_id", "run", "campaign_id").agg(F.sum("visits").alias("visits"))
+                 .groupBy("tenant_id", "run").agg(F.max(F.struct(
+                     "visits", (-F.col("campaign_id")).alias("id"))).alias("top")))
+    total = F.nullif("offline_visits", F.lit(0))
+    return incidents.join(campaigns, ["tenant_id", "run"]).select(
+        "tenant_id", "first_day", "last_day", "days", "offline_visits", "excess_visits",
+        (-F.col("top.id")).alias("top_campaign_id"),
+        (F.col("top.visits") / total).alias("top_campaign_share"), "missing_hours")
+
+
 def campaign_deviation_ranking(comparison: DataFrame, top: int = 10) -> DataFrame:
     """Per day, the ``top`` campaigns whose offline and online counts differ most."""
     per_campaign = (comparison.groupBy("visit_date", "campaign_id").agg(*_feed_totals())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitwatch.functions import hour_bucket_day, hour_bucket_end, is_well_formed_hour
@@ -124,8 +124,6 @@ def top_places_daily(true_visits: DataFrame, publishers: DataFrame, top: int = 1
     The rank filter is a group limit, so each task keeps only its local top rows per day
     before the shuffle; a day with very many places never lands whole in one task.
     """
-    from pyspark.sql import Window
-
     visits = place_day_visits(true_visits, publishers, countries)
     w = Window.partitionBy("country", "day").orderBy(F.col("visits").desc(),
                                                      F.col("poi_hash").asc())
@@ -156,6 +154,44 @@ def multi_place_devices(true_visits: DataFrame, min_places: int = 5,
             .where(F.col("places") >= min_places))
 
 
+def fraud_free_true_visits(true_visits: DataFrame, publishers: DataFrame, min_places: int = 5,
+                           countries: Sequence[str] = COUNTRIES, start: str | None = None,
+                           end: str | None = None) -> DataFrame:
+    """Daily true visits with and without devices that were ever at ``min_places`` or more
+    distinct places within one local hour, in any of the countries and also outside the days
+    asked for.
+
+    Both populations come from the same distinct device-place pairs, which are shuffled once;
+    everything after that works on one row per device and day. A NULL ``uid`` is no device.
+    """
+    rows = kept_visits(true_visits, countries).select(
+        "country", "hour_local", "uid", "poi_hash",
+        F.explode_outer(F.array_distinct("pub_id")).alias("publisher_id"))
+    flag = F.col("is_data_partner")
+    pairs = (rows.join(publishers.select("publisher_id", "is_data_partner",
+                                         F.lit(True).alias("known")), "publisher_id", "left")
+             .groupBy("country", "hour_local", "uid", "poi_hash")
+             .agg(F.bool_or("known").alias("known"), F.bool_or(flag == 0).alias("has_ap"),
+                  F.bool_or(flag == 1).alias("has_dp")))
+    hours = pairs.groupBy("country", "hour_local", "uid").agg(
+        F.count("poi_hash").alias("places"), F.count_if("known").alias("total"),
+        F.count_if("has_ap").alias("ap"), F.count_if("has_dp").alias("dp"))
+    devices = hours.groupBy("country", hour_bucket_day("hour_local").alias("date"), "uid").agg(
+        F.max("places").alias("places"), *(F.sum(c).alias(c) for c in ("total", "ap", "dp")))
+    jumps = F.max("places").over(Window.partitionBy("uid")) >= min_places
+    devices = devices.withColumn("suspect", F.col("uid").isNotNull() & jumps)
+    for bound, inside in ((start, F.col("date") >= start), (end, F.col("date") <= end)):
+        devices = devices if bound is None else devices.where(inside)
+    clean = {f"clean_{c}": F.coalesce(F.sum(F.when(~F.col("suspect"), F.col(c))), F.lit(0))
+             for c in ("total", "ap", "dp")}
+    return (devices.where("total > 0").groupBy("country", "date")
+            .agg(F.sum("total").alias("true_visit_total"),
+                 *(value.alias(name) for name, value in clean.items()),
+                 F.count_if("suspect").alias("suspect_devices"))
+            .withColumn("removed_share", (F.col("true_visit_total") - F.col("clean_total"))
+                        / F.col("true_visit_total")))
+
+
 def publisher_sighting_share(true_visits: DataFrame, publishers: DataFrame,
                              countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """True visits supplied by each publisher per day (hourly distinct pairs summed).

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitwatch.functions import MEASURED_EXPOSURE, business_line_label
 from visitwatch.operators import attribution, feeds, metrics
+from visitwatch.plans.freshness_jobs import STATUS_MISSING_HOURS_SQL, status_missing_hours
 from visitwatch.plans.tables import VISITS_FIRST_DAY, tables
 
 # Reusable SQL pieces: counted feed rows with their publisher flag, and campaign labels.
@@ -236,6 +237,28 @@ SELECT tenant_id, visit_date, offline_visits, baseline,
        COALESCE(offline_visits > 2.0 * baseline, false) AS is_spike
 FROM b"""
 
+VISIT_INCIDENTS_SQL = f"""
+WITH c AS (SELECT tenant_id, campaign_id, CAST(visit_date AS DATE) AS day, offline_visits
+           FROM ({VISITS_COMPARISON_SQL})),
+s AS (SELECT *, visit_date - CAST(ROW_NUMBER() OVER (PARTITION BY tenant_id ORDER BY visit_date)
+                                  AS INTEGER) AS run
+      FROM ({VISIT_SPIKES_SQL}) WHERE is_spike),
+m AS (SELECT day FROM ({STATUS_MISSING_HOURS_SQL}) WHERE key = 'offline_attribution'),
+i AS (SELECT tenant_id, run, MIN(visit_date) AS first_day, MAX(visit_date) AS last_day,
+             COUNT(*) AS days, CAST(SUM(offline_visits) AS BIGINT) AS offline_visits,
+             SUM(offline_visits - baseline) AS excess_visits
+      FROM s GROUP BY 1, 2),
+t AS (SELECT i.tenant_id, i.run, c.campaign_id, SUM(c.offline_visits) AS visits
+      FROM i JOIN c ON c.tenant_id = i.tenant_id AND c.day BETWEEN i.first_day AND i.last_day
+      GROUP BY 1, 2, 3
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY i.tenant_id, i.run
+                                 ORDER BY visits DESC, c.campaign_id) = 1)
+SELECT i.tenant_id, i.first_day, i.last_day, i.days, i.offline_visits, i.excess_visits,
+       t.campaign_id AS top_campaign_id,
+       t.visits::DOUBLE / NULLIF(i.offline_visits, 0) AS top_campaign_share,
+       (SELECT COUNT(*) FROM m WHERE m.day BETWEEN i.first_day AND i.last_day) AS missing_hours
+FROM i JOIN t ON t.tenant_id = i.tenant_id AND t.run = i.run"""
+
 CAMPAIGN_DEVIATION_RANKING_SQL = f"""
 WITH c AS ({VISITS_COMPARISON_SQL}),
 p AS (SELECT visit_date, campaign_id, CAST(SUM(offline_visits) AS BIGINT) AS offline_visits,
@@ -265,6 +288,12 @@ def visit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.visit_spikes(visits_comparison(spark, data_dir))
 
 
+def visit_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive spike days per tenant, with the leading campaign and missing job hours."""
+    missing = status_missing_hours(spark, data_dir).where("key = 'offline_attribution'")
+    return metrics.visit_incidents(visits_comparison(spark, data_dir), missing)
+
+
 def campaign_deviation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ten campaigns whose feeds differ most."""
     return metrics.campaign_deviation_ranking(visits_comparison(spark, data_dir))

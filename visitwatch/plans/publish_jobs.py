@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from visitwatch.operators import accounts, attribution, delivery, freshness, visits
 from visitwatch.plans import refresh
@@ -29,6 +30,7 @@ from visitwatch.plans.tables import (
     DEFAULT_ENABLED_SINCE,
     DELIVERY_FIRST_DAY,
     ENROLLED_SINCE,
+    HISTORY_FIRST_DAY,
     VISITS_FIRST_DAY,
     tables,
 )
@@ -74,7 +76,10 @@ def _checked_tables(spark: SparkSession, data_dir: str | TableFolder,
     """The input tables, after checking the declared columns of those a job reads, so that a
     wrong input stops the job before it writes anything."""
     t = tables(spark, data_dir)
-    assert_valid_inputs(check(spark, t.existing(names), names))
+    new = [name for name in names if name not in t.checked]
+    if new:
+        assert_valid_inputs(check(spark, t.existing(new), new))
+        t.checked.update(new)
     return t
 
 
@@ -82,8 +87,11 @@ def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: st
                                     as_of: str = AS_OF, first_day: str = DELIVERY_FIRST_DAY,
                                     since: str | None = None,
                                     delivery_rows: DataFrame | None = None,
-                                    register_as: str | None = None) -> refresh.RefreshResult:
-    """Catch the campaign-delivery table at ``dest`` up to the delivery feed's ready day.
+                                    register_as: str | None = None, until: str | None = None,
+                                    batch_days: int | None = 92) -> refresh.RefreshResult:
+    """Catch the campaign-delivery table at ``dest`` up to the delivery feed's ready day, or to
+    ``until`` if that is earlier, committing every ``batch_days`` days
+    (None: every calendar month).
 
     ``since`` rewrites every day from it through the ready day (repairing rows that landed
     late) and leaves older days untouched. ``delivery_rows`` replaces the stored delivery
@@ -100,16 +108,19 @@ def refresh_campaign_delivery_table(spark: SparkSession, data_dir: str, dest: st
 
     ready = delivery_ready_day(spark, data_dir, as_of)
     return refresh.refresh_daily_table(spark, dest, build, ready, first_day, since=since,
-                                       register_as=register_as)
+                                       register_as=register_as, until=until,
+                                       batch_days=batch_days)
 
 
 def refresh_daily_true_visits_tables(spark: SparkSession, data_dir: str, dest_root: str,
-                                     as_of: str = AS_OF, first_day: str = VISITS_FIRST_DAY
+                                     as_of: str = AS_OF, first_day: str = VISITS_FIRST_DAY,
+                                     register_as: str | None = None
                                      ) -> dict[str, refresh.RefreshResult]:
     """Catch one daily true-visit table per country (``dest_root/country=<c>``) up to the
     day the country's visit job logged exactly 24 rows.
 
-    Both countries' pending days come from one scan of the sightings and one write.
+    Both countries' pending days come from one scan of the sightings and one write. With
+    ``register_as``, the catalog lists them as tables of that name with ``_us`` or ``_ca``.
     """
     t = _checked_tables(spark, data_dir, "status_log", "true_visits", "publishers")
     ready = (freshness.latest_complete_day(t.status_log,
@@ -130,7 +141,8 @@ def refresh_daily_true_visits_tables(spark: SparkSession, data_dir: str, dest_ro
         return daily.where(wanted)
 
     return refresh.refresh_keyed_daily_tables(spark, dest_root, "country", build,
-                                              ready_by_country, first_day)
+                                              ready_by_country, first_day,
+                                              register_as=register_as)
 
 
 def comparison_ready_day(spark: SparkSession, data_dir: str) -> date | None:
@@ -267,9 +279,9 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_O
     Inputs are validated first, so a missing or mistyped column stops the run before any
     write. No output feeds another, so up to ``parallel_outputs`` of them are submitted
     concurrently and share the cluster. Returns one row per output: its path, the days
-    written (NULL when up to date) and its row count after the run.
+    written (NULL when up to date or not ready) and its row count after the run.
     """
-    _checked_tables(spark, data_dir, *INPUT_TABLES)
+    data_dir = _checked_tables(spark, data_dir, *INPUT_TABLES)
     run_day = date.fromisoformat(as_of)
 
     def delivery_output():
@@ -306,13 +318,62 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str, as_of: str = AS_O
         report = [row for rows in pool.map(lambda step: step(), steps) for row in rows]
     summary = spark.createDataFrame(report, "output string, path string, first_day date, "
                                             "last_day date")
-    counts = None
+    counts = spark.createDataFrame([], "output string, rows long")
     for output, path, _, _ in report:
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(output).alias("output"), "rows")
-        counts = part if counts is None else counts.unionByName(part)
+        try:
+            data = spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() not in refresh.NO_DATA:
+                raise
+            continue
+        counts = counts.unionByName(data.select(F.lit(output).alias("output")).groupBy("output")
+                                    .agg(F.count("*").alias("rows")))
     # counts holds one row per output.
-    return summary.join(F.broadcast(counts), "output", "left")
+    return (summary.join(F.broadcast(counts), "output", "left")
+            .withColumn("rows", F.coalesce("rows", F.lit(0))))
+
+
+def publish_to_catalog(spark: SparkSession, source: str | TableFolder, root: str, database: str,
+                       as_of: str = AS_OF) -> DataFrame:
+    """Catch the four daily tables under ``root`` up to their sources and list them in the catalog
+    ``database`` as ``campaign_delivery``, ``visits_comparison``, ``true_visits_us`` and
+    ``true_visits_ca``.
+
+    Returns every listed partition with its number of rows. Partitions that an earlier run wrote
+    but did not register appear too, even if this run writes nothing.
+    """
+    refresh_campaign_delivery_table(spark, source, f"{root}/campaign_delivery", as_of,
+                                    register_as=f"{database}.campaign_delivery")
+    refresh_visits_comparison_table(spark, source, f"{root}/visits_comparison",
+                                    register_as=f"{database}.visits_comparison")
+    refresh_daily_true_visits_tables(spark, source, f"{root}/true_visits", as_of,
+                                     register_as=f"{database}.true_visits")
+    names = spark.createDataFrame([], "table_name string, y string, m string, d string, rows long")
+    for table in ("campaign_delivery", "visits_comparison", "true_visits_us", "true_visits_ca"):
+        if spark.catalog.tableExists(f"{database}.{table}"):
+            names = names.unionByName(refresh.listed_partitions(spark, f"{database}.{table}"))
+    return names
+
+
+def catch_up_delivery_history(spark: SparkSession, data_dir: str | TableFolder, dest: str,
+                              first_day: str = HISTORY_FIRST_DAY, as_of: str = AS_OF,
+                              until: str | None = None) -> DataFrame:
+    """Build the campaign-delivery table month by month from ``first_day``, keeping every month
+    that an earlier, stopped run finished.
+
+    Returns per calendar month the number of the run that finished it, its days with rows, its
+    rows and its impressions.
+    """
+    refresh_campaign_delivery_table(spark, data_dir, dest, as_of, first_day, until=until,
+                                    batch_days=None)
+    month = F.trunc("date", "month").alias("month")
+    # At most one row per day.
+    runs = refresh.committing_runs(spark, dest).withColumnRenamed("day", "date")
+    days = refresh.read_daily_table(spark, dest).groupBy("date").agg(
+        F.count("*").alias("rows"), F.sum("impressions").alias("impressions"))
+    return days.join(runs, "date").groupBy(month).agg(
+        F.max("run").alias("run"), F.count("*").alias("days"), F.sum("rows").alias("rows"),
+        F.sum("impressions").alias("impressions"))
 
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ VISITS_FIRST_DAY = "2024-10-01"
 VISITS_LAST_DAY = "2024-12-31"
 # First day of the campaign-delivery table.
 DELIVERY_FIRST_DAY = "2024-10-01"
+# First day of the delivery feed, for a table with the whole history.
+HISTORY_FIRST_DAY = "2023-07-01"
 # Activity cutoff of the enrolled-accounts snapshot.
 ENROLLED_SINCE = "2024-01-01"
 # Campaign-start cutoff of the default-enabled snapshot.

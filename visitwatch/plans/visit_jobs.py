@@ -68,6 +68,19 @@ SELECT country, hour_local, uid, CAST(COUNT(DISTINCT poi_hash) AS BIGINT) AS pla
 FROM {_KEPT} k WHERE uid IS NOT NULL AND poi_hash IS NOT NULL
 GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT poi_hash) >= 5"""
 
+FRAUD_FREE_TRUE_VISITS_SQL = f"""
+WITH s AS (SELECT DISTINCT uid FROM ({MULTI_PLACE_DEVICES_SQL})),
+p AS (SELECT p.*, CAST(substr(hour_local, 1, 10) AS DATE) AS date, s.uid IS NOT NULL AS suspect
+      FROM {_PAIRS} p LEFT JOIN s ON s.uid = p.uid
+      WHERE substr(hour_local, 1, 10) BETWEEN '{VISITS_FIRST_DAY}' AND '{VISITS_LAST_DAY}')
+SELECT country, date, COUNT(*) AS true_visit_total,
+       COUNT(*) FILTER (WHERE NOT suspect) AS clean_total,
+       COUNT(*) FILTER (WHERE NOT suspect AND ap) AS clean_ap,
+       COUNT(*) FILTER (WHERE NOT suspect AND dp) AS clean_dp,
+       COUNT(DISTINCT uid) FILTER (WHERE suspect) AS suspect_devices,
+       COUNT(*) FILTER (WHERE suspect)::DOUBLE / COUNT(*) AS removed_share
+FROM p GROUP BY 1, 2"""
+
 PUBLISHER_SIGHTING_SHARE_SQL = f"""
 WITH pairs AS (SELECT DISTINCT p.publisher_id, p.is_data_partner, e.hour_local, e.uid,
                       e.poi_hash
@@ -158,6 +171,13 @@ def multi_place_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.multi_place_devices(tables(spark, data_dir).true_visits)
 
 
+def fraud_free_true_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily true visits with and without devices that jump between places."""
+    t = tables(spark, data_dir)
+    return visits.fraud_free_true_visits(t.true_visits, t.publishers, start=VISITS_FIRST_DAY,
+                                         end=VISITS_LAST_DAY)
+
+
 def publisher_sighting_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """True visits supplied by each publisher per day."""
     t = tables(spark, data_dir)

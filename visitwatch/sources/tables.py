@@ -102,7 +102,8 @@ class TableFolder:
     """The input tables of one folder or catalog database, each read lazily once per instance.
 
     ``frames`` holds tables that come from elsewhere, such as a database read by
-    :func:`read_jdbc`; they take the place of the stored ones.
+    :func:`read_jdbc`; they take the place of the stored ones. ``checked`` has the names of the
+    tables whose columns were found to be as declared.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
@@ -110,6 +111,7 @@ class TableFolder:
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.checked: set[str] = set()
         self._cache: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
