@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from visitwatch.llm.chat_trees import format_best_branches, read_loss_text, read_turns
 from visitwatch.llm.page_text import extract_text, visible_text
 from visitwatch.llm.revisits import resolve_revisits
@@ -29,6 +32,25 @@ def test_tables_with_left_out_or_misplaced_tags():
     assert visible_text("<table><tr><td><table><td>in</table><td>out</table>") == "in  out"
 
 
+def test_stray_quotes_and_spanning_cells():
+    assert visible_text('<p class=a">one</p><p title="a > b">two') == "one\n\ntwo"
+    assert visible_text("<p title='it>x</p>y' id=\"q>three") == "three"
+    assert visible_text("a<!-- <b> open > c") == visible_text("a<!-- open") == "a"
+    assert visible_text("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3"
+                        "<tr><td colspan='2'>a long one<td>z</table>") == (
+        "ab          c\n1  2        3\na long one  z")
+
+
+def test_time_grows_with_the_size_of_a_broken_page():
+    def seconds(page):
+        start = time.process_time()
+        visible_text(page)
+        return time.process_time() - start
+
+    for piece in ("<div>", '<a "', "<td><div>x", "<p>a<b c='"):
+        assert seconds(piece * 32_000) < 12 * seconds(piece * 4_000) + 0.5, piece
+
+
 def test_only_attributes_hide():
     shown = ['class="menu hidden wide"', "title='a hidden gem'", "data-hidden", "class=hidden",
              'style="backface-visibility: hidden"', 'title="style=display:none"']
@@ -98,3 +120,30 @@ def test_messages_without_a_tree_id_form_one_tree(spark):
     got = {r["tree_id"]: [tuple(t) for t in r["turns"]] for r in out.select(
         "tree_id", read_turns(out["formatted"]).alias("turns")).collect()}
     assert got == {None: [("user", "hello"), ("assistant", "hi")], 7: [("user", "alone")]}
+
+
+def test_validators_of_different_kinds_prove_nothing(spark):
+    schema = ("record_id long, url string, captured_at timestamp, kind string, "
+              "headers map<string,string>, status string, page long")
+    date = "Mon, 01 Jan 2024 00:00:00 GMT"
+    rows = [(1, "http://a.org/", datetime(2024, 1, 1, 1), "response", {"ETag": '"1"'}, "x", 1),
+            (2, "http://a.org/", datetime(2024, 1, 1, 2), "revisit", {"Last-Modified": date}, "x", 1),
+            (3, "http://a.org/", datetime(2024, 1, 1, 2), "revisit", {}, "x", 1),
+            (3, "http://a.org/", datetime(2024, 1, 1, 2), "revisit", {}, "x", 1)]
+    records = spark.createDataFrame(rows, schema)
+    got = sorted((r["record_id"], r["status"]) for r in resolve_revisits(records).collect())
+    assert got == [(2, "unverified"), (3, "resolved"), (3, "resolved")]
+    assert resolve_revisits(records.where("false")).count() == 0
+
+
+def test_one_whole_row_counts_for_a_repeated_message(spark):
+    """Made-up chat turns; the order of the rows must not matter."""
+    rows = [(1, 1, None, "user", "q", 1.0), (1, 2, 1, "assistant", "b", 1.0),
+            (1, 2, 1, "assistant", "a", 9.0), (1, 3, 2, "user", "x" * 200_000, 1.0)]
+    schema = "tree_id long, message_id long, parent_id long, role string, text string, score double"
+    for order in (rows, rows[::-1]):
+        messages = spark.createDataFrame(order, schema).withColumn("turn", F.lit(7))
+        row = format_best_branches(messages).withColumn("turns", read_turns(F.col("formatted"))).first()
+        assert [t["text"] for t in row["turns"]] == ["q", "a", "x" * 200_000]
+        assert abs(row["score"] - 11 / 3) < 1e-9
+    assert format_best_branches(messages.where("false")).count() == 0

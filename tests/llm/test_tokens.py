@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from visitwatch.llm.byte_pair_texts import decode_ids, encode_texts
@@ -51,6 +52,22 @@ def test_token_files_match_the_library(spark, documents):
         before += len(ids)
 
 
+def test_rows_with_equal_or_missing_ids_are_told_apart(spark):
+    path = new_run_dir(spark, "tokens")
+    rows = [(None, "b"), (3, "b c"), (3, "a"), (None, "b"), (1, prose(3, 5000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("x"))
+    write_token_files(docs, path, vocabulary_file("word_bpe_49k.json"))
+    place = ["file", "row"]
+    both = token_starts(spark, path).drop("doc_id", "n_tokens").join(token_checksums(spark, path), place)
+    got = sorted(both.collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in got] == [None, None, 1, 3, 3]
+    ends = np.cumsum([r["n_tokens"] for r in got]).tolist()
+    assert [r["start"] for r in got] == [0, *ends[:-1]]
+    empty = new_run_dir(spark, "tokens")
+    write_token_files(docs.where("false"), empty, vocabulary_file("word_bpe_49k.json"))
+    assert token_starts(spark, empty).count() == 0
+
+
 def test_vocabulary_folder_is_required(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(KeyError):

@@ -80,14 +80,18 @@ def format_best_branches(messages: DataFrame, branches: int = 1,
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
     a NULL score counts as 0, a NULL role or text is empty, other columns are not read. Messages
-    with a NULL ``tree_id`` form one tree. Equal branches are ordered by leaf. Returns ``tree_id``, ``leaf_id``, ``score``, ``formatted`` and
-    ``loss_spans``: start (from 0) and length of every text by ``learn_from`` in ``formatted``.
+    with a NULL ``tree_id`` form one tree. Of rows with the same ids the first one counts as a
+    whole, ordered by parent, role, text and score, NULL before all. Equal branches are ordered by
+    leaf. Texts of any length are kept whole. Returns ``tree_id``, ``leaf_id``, ``score``,
+    ``formatted`` and ``loss_spans``: start (from 0) and length of every text by ``learn_from`` in
+    ``formatted``.
     """
     # Joins find a NULL inside a struct equal to another.
     messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
-    content = messages.select("tree_id", "message_id", "role", "text",
-                              F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    content = content.dropDuplicates(["tree_id", "message_id"])
+    messages = (messages.groupBy("tree_id", "message_id").agg(F.min(F.struct(
+        "parent_id", "role", "text", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")))
+        .alias("first")).select("tree_id", "message_id", "first.*"))
+    content = messages.drop("parent_id")
     paths = reply_paths(messages)
     scores = (paths.join(content.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
               .groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("branch_score")))

@@ -70,8 +70,9 @@ def write_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "tokens")
     write_token_files(read(spark, folder, "documents"), path,
                       vocabulary_file("word_bpe_49k.json"))
-    return token_starts(spark, path).select("doc_id", "start").join(
-        token_checksums(spark, path), "doc_id")
+    return (token_starts(spark, path).select("file", "row", "start")
+            .join(token_checksums(spark, path), ["file", "row"])
+            .select("doc_id", "start", "n_tokens", "ids_crc32"))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

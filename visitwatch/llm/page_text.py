@@ -8,6 +8,7 @@ blocks stand on lines of their own, list items get markers, and table cells are
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                    r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']\S*))?")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
 _HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -42,6 +43,8 @@ _IMPLIED = {
 # Open elements in which a part of a table can stand; others inside the table end before it.
 _PLACES = {**dict.fromkeys(_CELLS, {"tr", "table"} | _ROW_GROUPS), "tr": {"table"} | _ROW_GROUPS,
            **dict.fromkeys(_ROW_GROUPS, {"table"})}
+_SPAN = re.compile(r"(?<![\w-])colspan\s*=\s*[\"']?(\d+)", re.I)
+_WIDEST_SPAN = 1000
 _BREAK = "\0"
 
 
@@ -55,10 +58,10 @@ def _hides(attributes: str) -> bool:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "parts", "items")
+    __slots__ = ("tag", "hidden", "span", "parts", "items")
 
-    def __init__(self, tag: str, hidden: bool) -> None:
-        self.tag, self.hidden = tag, hidden
+    def __init__(self, tag: str, hidden: bool, span: int = 1) -> None:
+        self.tag, self.hidden, self.span = tag, hidden, span
         # Inline text, or (lines, spaced) of a block. Cells and rows are kept as nested lists.
         self.parts: list = []
         self.items = 0
@@ -101,18 +104,34 @@ def _lines(parts: list, preformatted: bool = False) -> list[str]:
     return lines
 
 
-def _table(rows: list[list[str]]) -> list[str]:
-    """Rows of cells with every column as wide as its widest cell."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), len(cell))
-    return ["  ".join(c.ljust(widths[i]) for i, c in enumerate(row)).rstrip() for row in rows]
+def _table(rows: list[list[str | None]]) -> list[str]:
+    """Rows of cells with every column as wide as its widest cell. A cell is followed by a None
+    for every further column that it spans; the last of these columns makes room for it."""
+    widths = [0] * max(map(len, rows), default=0)
+    for narrow in (True, False):
+        for row in rows:
+            for first, cell, after in _spans(row):
+                if narrow == (after == first + 1):
+                    room = sum(widths[first:after - 1]) + 2 * (after - first - 1)
+                    widths[after - 1] = max(widths[after - 1], len(cell) - room)
+    return ["  ".join(cell.ljust(sum(widths[first:after]) + 2 * (after - first - 1))
+                      for first, cell, after in _spans(row)).rstrip() for row in rows]
+
+
+def _spans(row: list[str | None]) -> Iterator[tuple[int, str, int]]:
+    """First column, text, and column after the last one of every cell."""
+    first = 0
+    for i in range(1, len(row) + 1):
+        if i == len(row) or row[i] is not None:
+            yield first, row[first], i
+            first = i
 
 
 class _Page:
     def __init__(self) -> None:
         self.open = [_Element("", False)]
+        # Number of open elements by tag, so that no search goes through all of them in vain.
+        self.count: Counter[str] = Counter()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _IMPLIED:
@@ -132,9 +151,14 @@ class _Page:
                 parent.parts.append((["---"], True))
             return
         hidden = parent.hidden or tag in _INVISIBLE or _hides(attributes)
-        self.open.append(_Element(tag, hidden))
+        span = _SPAN.search(attributes) if tag in _CELLS else None
+        self.open.append(_Element(tag, hidden, min(max(int(span[1][:4]), 1), _WIDEST_SPAN)
+                                  if span else 1))
+        self.count[tag] += 1
 
     def _close_up_to(self, tags: set[str], barriers: set[str]) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 while len(self.open) > depth:
@@ -145,6 +169,8 @@ class _Page:
 
     def _return_to(self, tags: set[str]) -> None:
         """Close what is open inside the innermost element of ``tags``, if there is one."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 while len(self.open) > depth + 1:
@@ -157,11 +183,13 @@ class _Page:
     def close(self) -> None:
         """Lay out the innermost element and give the result to its parent."""
         element = self.open.pop()
+        self.count[element.tag] -= 1
         parent, tag, parts = self.open[-1], element.tag, element.parts
         if element.hidden:
             return
         if tag in _CELLS:
             parent.parts.append([" ".join(x for x in _lines(parts) if x)])
+            parent.parts.extend([None] for _ in range(element.span - 1))
         elif tag == "tr":
             # What stands between cells is shown before the table.
             parent.parts.extend(p for p in parts if not isinstance(p, list))
@@ -189,20 +217,25 @@ class _Page:
     def _plain(parts: list) -> list:
         """Cells and rows outside a table read as text."""
         return [p if not isinstance(p, list) else
-                f" {' '.join(p[0]) if isinstance(p[0], list) else p[0]} " for p in parts]
+                f" {' '.join(c or '' for c in p[0]) if isinstance(p[0], list) else p[0] or ''} "
+                for p in parts]
 
 
 def visible_text(html: str) -> str:
     """The visible text of one page."""
     page, at = _Page(), 0
+    # No tag ends later; what starts one there is text, but an open comment hides the rest.
+    end = html.rfind(">") + 1
     while True:
-        match = _TOKEN.search(html, at)
-        text = html[at:match.start() if match else len(html)]
+        match = _TOKEN.search(html, at, max(at, end))
+        text = html[at:match.start()] if match else html[at:].partition("<!--")[0]
         if text and not page.open[-1].hidden:
             page.open[-1].parts.append(unescape(text).replace(_BREAK, ""))
         if not match:
             break
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            break
         tag = (match[2] or "").lower()
         if match[1]:
             page.end(tag)

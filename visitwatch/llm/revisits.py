@@ -51,8 +51,9 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
     ``revisit``) and ``headers`` (a map). Returns per revisit ``record_id``, ``page`` (canonical
     url), ``captured_at``, ``refers_to`` (record_id of the latest response captured strictly
     earlier), ``status`` and the merged ``headers``. ``status`` is ``resolved``, ``changed`` (an
-    entity tag, or without one a modification date, differs) or ``no_original``; only a resolved
-    revisit gets ``refers_to`` and merged headers, others keep their own. Revisits without url or
+    entity tag, or without one a modification date, differs), ``unverified`` (both have validators,
+    but none of the same kind) or ``no_original``; only a resolved revisit gets ``refers_to`` and
+    merged headers, others keep their own. Revisits without url or
     time have no original. Of responses captured at the same time the largest id counts. Repeated
     rows are resolved one by one; other columns are not read.
     """
@@ -73,12 +74,13 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
     found = (inside.join(carried, ["page", "period"], "left")
              .withColumn("found", F.coalesce("found", "carried")))
     known = F.col("page").isNotNull() & F.col("at").isNotNull() & F.col("found").isNotNull()
-    agree = F.lit(True)
-    for name in ("last-modified", "etag"):
-        ours, theirs = _value(F.col("own"), name), _value(F.col("found.own"), name)
-        agree = F.when(ours.isNotNull() & theirs.isNotNull(), _plain(ours) == _plain(theirs)
-                       ).otherwise(agree)
-    status = F.when(~known, "no_original").when(agree, "resolved").otherwise("changed")
+    validators = {name: (_value(F.col("own"), name), _value(F.col("found.own"), name))
+                  for name in ("etag", "last-modified")}
+    # NULL unless both records have the validator.
+    agree = F.coalesce(*(_plain(ours) == _plain(theirs) for ours, theirs in validators.values()))
+    ours, theirs = (F.coalesce(*side) for side in zip(*validators.values(), strict=True))
+    status = (F.when(~known, "no_original").when(agree, "resolved").when(~agree, "changed")
+              .when(ours.isNotNull() & theirs.isNotNull(), "unverified").otherwise("resolved"))
     resolved = F.col("status") == "resolved"
     return found.withColumn("status", status).select(
         "record_id", "page", "captured_at",

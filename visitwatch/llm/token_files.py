@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from visitwatch.llm.vocabularies import lower_case_words
 from visitwatch.llm.words import buffers, slices
 
+# Where a row is stored, which tells rows with equal or missing ids apart.
+_PLACE = ("_metadata.file_path AS file", "_metadata.row_index AS row")
 _FORMAT = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
@@ -63,24 +65,26 @@ def write_token_files(docs: DataFrame, path: str, definition: bytes, end: int =
 
 
 def token_starts(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``doc_id``, ``n_tokens`` and ``start`` (tokens of all documents before) of every
-    row, read from the lengths alone: a sum per file, then a running sum within each file."""
-    rows = spark.read.parquet(path).select(F.input_file_name().alias("file"), "doc_id", "n_tokens")
+    """``file``, ``row`` (place in the file), ``doc_id``, ``n_tokens`` and ``start`` (tokens of all
+    documents before) of every row, read from the lengths alone: a sum per file, then a running
+    sum within each file."""
+    rows = spark.read.parquet(path).selectExpr(*_PLACE, "doc_id", "n_tokens")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"), F.min("doc_id").alias("first"))
     # One row per file, so one task can add them up.
     before = Window.orderBy(F.asc_nulls_first("first"), "file").rowsBetween(
         Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    earlier = (Window.partitionBy("file").orderBy(F.asc_nulls_first("doc_id"))
+    earlier = (Window.partitionBy("file").orderBy("row")
                .rowsBetween(Window.unboundedPreceding, -1))
     return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
             .join(files, "file")
-            .select("file", "doc_id", "n_tokens", (F.col("base") + F.col("inside")).alias("start")))
+            .select("file", "row", "doc_id", "n_tokens", (F.col("base") + F.col("inside")).alias("start")))
 
 
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit integers)."""
-    rows = spark.read.parquet(path)
+    """``file``, ``row``, ``doc_id``, ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian
+    32-bit integers)."""
+    rows = spark.read.parquet(path).selectExpr(*_PLACE, "doc_id", "ids")
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,10 +92,10 @@ def token_checksums(spark: SparkSession, path: str) -> DataFrame:
             ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
             data = memoryview(lists.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
             crc = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"),
+            yield pa.record_batch({**{c: batch.column(c) for c in ("file", "row", "doc_id")},
                                    "n_tokens": pa.array(np.diff(ends)),
                                    "ids_crc32": pa.array(crc, pa.int64())})
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", "ids").mapInArrow(
-        local, f"doc_id {id_type}, n_tokens long, ids_crc32 long")
+    return rows.mapInArrow(
+        local, f"file string, row long, doc_id {id_type}, n_tokens long, ids_crc32 long")
