@@ -249,3 +249,12 @@ def test_components_agree_in_one_task_and_in_many(spark, monkeypatch):
     monkeypatch.setattr(graph, "ONE_TASK_EDGES", 0)
     monkeypatch.setattr(graph, "HOT_SHARE", 0.2)
     assert {r["a"]: r["b"] for r in graph.star_forest(edges).collect()} == expected
+
+
+def test_learned_fraud_scores_beat_the_outlier_rule_on_later_reviews(spark, sf_dir):
+    from visitwatch.plans import model_jobs
+    found = {r["judge"]: r for r in model_jobs.fraud_model_accuracy(spark, sf_dir).collect()}
+    learned, rule = found["learned_model"], found["outlier_rule"]
+    assert learned["devices"] == rule["devices"] > 100
+    assert learned["accuracy"] > 0.9 and learned["recall"] > 0.7
+    assert learned["accuracy"] > rule["accuracy"] + 0.05
