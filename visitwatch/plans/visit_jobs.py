@@ -38,7 +38,9 @@ SELECT country, hour_local,
            AS both_pairs,
        CAST(COUNT(*) FILTER (WHERE NOT COALESCE(ap, false) AND NOT COALESCE(dp, false))
             AS BIGINT) AS neither_pairs
-FROM {_PAIRS} p GROUP BY country, hour_local"""
+FROM {_PAIRS} p
+WHERE substr(hour_local, 1, 10) BETWEEN '{VISITS_FIRST_DAY}' AND '{VISITS_LAST_DAY}'
+GROUP BY country, hour_local"""
 
 _PLACE_DAY = f"""(SELECT country, CAST(substr(hour_local, 1, 10) AS DATE) AS day, poi_hash,
         COUNT(*) AS visits
@@ -151,7 +153,8 @@ def daily_true_visits(spark: SparkSession, data_dir: str, start: str = VISITS_FI
 def partner_overlap_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs supplied by both publisher kinds, and by unflagged publishers only."""
     t = tables(spark, data_dir)
-    return visits.partner_overlap_hourly(t.true_visits, t.publishers)
+    return visits.partner_overlap_hourly(t.true_visits, t.publishers, start=VISITS_FIRST_DAY,
+                                         end=VISITS_LAST_DAY)
 
 
 def top_places_daily(spark: SparkSession, data_dir: str) -> DataFrame:
