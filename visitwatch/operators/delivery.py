@@ -6,7 +6,7 @@ Delivery arrives at hour grain, so every job sums it to (day, campaign, ad group
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitwatch.functions import device_class
@@ -75,6 +75,53 @@ def campaign_delivery(delivery: DataFrame, adgroups: DataFrame, budgets: DataFra
                     (F.col("impressions") * F.col("multiplicity")).alias("impressions")))
 
 
+def _versions(settings: DataFrame, value: Column) -> DataFrame:
+    """Days on which each version of an ad group's settings is valid, as ``valid_from`` and
+    ``valid_to`` (NULL: no bound).
+
+    Rows of one ad group and ``updated_at`` are one version, with the greatest ``value``. A version
+    is valid from the day of its update to the day before the next one's, the first also earlier.
+    """
+    order = Window.partitionBy("adgroup_id").orderBy("updated_at")
+    day = F.to_date("updated_at")
+    return (settings.where(F.col("adgroup_id").isNotNull())
+            .groupBy("adgroup_id", "updated_at").agg(F.max(value).alias("value"))
+            .select("adgroup_id", "value",
+                    F.when(F.row_number().over(order) > 1, day).alias("valid_from"),
+                    F.date_sub(F.lead(day).over(order), 1).alias("valid_to")))
+
+
+def delivery_with_past_settings(delivery: DataFrame, adgroups: DataFrame, budgets: DataFrame,
+                                targeting: DataFrame, start: str | None = None,
+                                end: str | None = None) -> DataFrame:
+    """``campaign_delivery`` with the ad-group settings and budget that were valid on each day.
+
+    Targeting has no history, so its present rows hold for every day, each counted once.
+    """
+    daily = (positive_delivery(delivery, start, end)
+             .groupBy("date", "campaign_id", "adgroup_id")
+             .agg(F.sum("ad_impression").alias("impressions")))
+    live = F.lit(True)
+    for column, value in LIVE_DISPLAY.items():
+        live = live & (F.col(column) == value)
+    classes = (device_classes(targeting).groupBy("adgroup_id", "device_type")
+               .agg(F.count(F.lit(1)).alias("class_rows")))
+
+    def valid(versions: DataFrame) -> Column:
+        return ((daily["adgroup_id"] == versions["adgroup_id"])
+                & (versions["valid_from"].isNull() | (daily["date"] >= versions["valid_from"]))
+                & (versions["valid_to"].isNull() | (daily["date"] <= versions["valid_to"])))
+
+    settings = _versions(adgroups, F.coalesce(live, F.lit(False))).where("value")
+    budget = _versions(budgets, F.col("total_budget"))
+    return (daily.join(settings, valid(settings), "left_semi").join(budget, valid(budget), "left")
+            .select(daily["*"], budget["value"].alias("total_budget"))
+            .join(classes, "adgroup_id", "left")
+            .select("date", "campaign_id", "adgroup_id", "device_type", "total_budget",
+                    (F.col("impressions") * F.coalesce("class_rows", F.lit(1)))
+                    .alias("impressions")))
+
+
 def adgroup_dimension_fanout(adgroups: DataFrame, budgets: DataFrame,
                              targeting: DataFrame) -> DataFrame:
     """Ad groups with more than one ad-group, budget or device-targeting row, and the factor."""

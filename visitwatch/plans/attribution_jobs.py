@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitwatch.functions import MEASURED_EXPOSURE, business_line_label
-from visitwatch.operators import attribution, feeds, metrics
+from visitwatch.operators import attribution, drivers, feeds, metrics
+from visitwatch.plans.delivery_jobs import DEVICE_CLASSES_SQL
 from visitwatch.plans.freshness_jobs import STATUS_MISSING_HOURS_SQL, status_missing_hours
 from visitwatch.plans.tables import VISITS_FIRST_DAY, tables
 
@@ -313,3 +314,66 @@ FROM c GROUP BY visit_date, business_line"""
 def business_line_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend per sales channel, to see whether a channel drives a deviation."""
     return metrics.visit_trend(visits_comparison(spark, data_dir), keys=("business_line",))
+
+
+def _best_segments_sql(rank: int) -> str:
+    """Common table expressions: the best segment ``b`` of each day among the rows ``c`` that earlier
+    segments left."""
+    left = "" if rank == 1 else f"""
+c{rank} AS MATERIALIZED (SELECT * FROM c{rank - 1} c WHERE NOT EXISTS (
+    SELECT 1 FROM b{rank - 1} b WHERE b.visit_date = c.visit_date
+      AND (b.tenant_id IS NULL OR list_contains(c.tenants, b.tenant_id))
+      AND (b.business_line IS NULL OR list_contains(c.lines, b.business_line))
+      AND (b.device_type IS NULL OR list_contains(c.devices, b.device_type))
+      AND (b.publisher_id IS NULL OR c.publisher = b.publisher_id))),"""
+    return f"""{left}
+s{rank} AS (SELECT visit_date, tenant_id, business_line, device_type, publisher_id,
+                   SUM(offline) AS offline, SUM(online) AS online
+      FROM (SELECT visit_date, offline, online, tenant_id, business_line, device_type,
+                   unnest(CASE WHEN publisher IS NULL THEN [NULL] ELSE [publisher, NULL] END)
+                       AS publisher_id
+            FROM (SELECT *, unnest(list_append(devices, NULL)) AS device_type
+                  FROM (SELECT *, unnest(list_append(lines, NULL)) AS business_line
+                        FROM (SELECT *, unnest(list_append(tenants, NULL)) AS tenant_id
+                              FROM c{rank}))))
+      WHERE COALESCE(CAST(tenant_id AS VARCHAR), business_line, device_type, publisher_id) IS NOT NULL
+      GROUP BY ALL),
+e{rank} AS (SELECT s.*, offline - online - g * (offline + online)::DOUBLE / v AS excess,
+                   abs(excess) / sqrt(offline + online) AS score,
+                   max(score) OVER (PARTITION BY s.visit_date) AS highest
+      FROM s{rank} s JOIN (SELECT visit_date, SUM(offline - online)::DOUBLE AS g,
+                                  SUM(offline + online)::DOUBLE AS v FROM c{rank} GROUP BY 1) d
+           ON d.visit_date = s.visit_date),
+b{rank} AS MATERIALIZED (SELECT * FROM e{rank} WHERE score > 1e-9 AND score >= highest - 1e-9
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY visit_date ORDER BY
+          (tenant_id IS NOT NULL)::INT + (business_line IS NOT NULL)::INT
+          + (device_type IS NOT NULL)::INT + (publisher_id IS NOT NULL)::INT,
+          tenant_id NULLS LAST, business_line NULLS LAST, device_type NULLS LAST,
+          publisher_id NULLS LAST) = 1)"""
+
+
+DEVIATION_DRIVERS_SQL = f"""
+WITH f AS (SELECT visit_date, campaign_id, adgroup_id, publisher_id, visit AS offline, 0 AS online
+           FROM offline_visits WHERE exposure_type = 'AD_IMPRESSION' AND {_COUNTED} AND visit > 0
+           UNION ALL
+           SELECT visit_date, campaign_id, adgroup_id, publisher_id, 0, visit
+           FROM online_visits WHERE exposure_type = 'IMPRESSION' AND {_COUNTED} AND visit > 0),
+k AS (SELECT campaign_id, list(DISTINCT tenant_id) FILTER (WHERE tenant_id IS NOT NULL) AS tenants,
+             list(DISTINCT {_LABEL}) AS lines FROM campaigns GROUP BY 1),
+t AS (SELECT adgroup_id, list(DISTINCT device_type) FILTER (WHERE device_type IS NOT NULL) AS devices
+      FROM ({DEVICE_CLASSES_SQL}) GROUP BY 1),
+c1 AS MATERIALIZED (
+    SELECT visit_date, offline, online, publisher_id AS publisher, COALESCE(tenants, []) AS tenants,
+           COALESCE(lines, []) AS lines, COALESCE(devices, []) AS devices
+    FROM f LEFT JOIN k ON k.campaign_id = f.campaign_id LEFT JOIN t ON t.adgroup_id = f.adgroup_id),
+{",".join(_best_segments_sql(rank) for rank in (1, 2, 3))}
+SELECT visit_date, rank, tenant_id, business_line, device_type, publisher_id,
+       CAST(offline AS BIGINT) AS offline_visits, CAST(online AS BIGINT) AS online_visits, excess
+FROM (SELECT 1 AS rank, * FROM b1 UNION ALL SELECT 2, * FROM b2 UNION ALL SELECT 3, * FROM b3)"""
+
+
+def deviation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the three segments of visits that best explain why the feeds disagree."""
+    t = tables(spark, data_dir)
+    return drivers.deviation_drivers(drivers.visit_cells(t.offline_visits, t.online_visits,
+                                                         t.campaigns, t.adgroup_targeting))
