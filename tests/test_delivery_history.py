@@ -8,9 +8,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import d, log_row, table, ts
+from tests.builders import d, log_row, publishers, table, ts
 from visitwatch.operators.delivery import delivery_with_past_settings
 from visitwatch.operators.drivers import deviation_drivers
+from visitwatch.operators.visits import daily_true_visits
 from visitwatch.plans import history_jobs, refresh
 from visitwatch.sources import TableFolder
 
@@ -126,3 +127,37 @@ def test_a_planted_cause_comes_first_and_is_named_once(spark):
     assert {r["visit_date"] for r in found} == {"2024-10-01"}
     assert [tuple(r)[1:8] for r in found][:2] == [
         (1, 2, None, None, "8", 400, 80), (2, None, None, "ctv", None, 1000, 800)]
+
+
+def test_only_days_with_fraudulent_devices_are_restated(spark):
+    def seen(uid, day):
+        return {"uid": uid, "poi_hash": "p", "pub_id": [2], "hour_local": f"{day} 10", "country": "us",
+                "is_employee": 0, "is_open": 1, "proximity_mode": "in_store"}
+
+    def review(number, uid, verdict):
+        return {"review_id": number, "uid": uid, "verdict": verdict, "reviewed_on": d("2024-10-01")}
+
+    sightings = table(spark, "true_visits", [
+        seen("bad", "2024-07-01"), seen("bad", "2024-07-01"), seen("good", "2024-07-01"),
+        seen("cleared", "2024-07-02"), seen(None, "2024-07-02"), seen("bad", "2024-07-03")])
+    reviews = spark.createDataFrame(
+        [tuple(review(*r).values()) for r in (
+            (1, "bad", "genuine"), (2, "bad", "fraud"), (3, "bad", None), (4, "cleared", "fraud"),
+            (5, "cleared", "genuine"), (6, "good", None))],
+        "review_id long, uid string, verdict string, reviewed_on date")
+    work = tempfile.mkdtemp(prefix="visitwatch-restated-")
+    dest, aside = f"{work}/daily", f"{work}/aside"
+    refresh.write_daily_partitions(daily_true_visits(sightings, publishers(spark)), dest)
+    before = _files(dest)
+
+    def restate():
+        return sorted(tuple(r) for r in history_jobs.restate_after_reviews(
+            publishers(spark), sightings, reviews, dest, aside, "2024-07-01", "2024-07-31").collect())
+
+    assert restate() == [("us", d("2024-07-01"), 1, 0, 1, 1), ("us", d("2024-07-02"), 2, 0, 2, 0),
+                         ("us", d("2024-07-03"), 0, 0, 0, 1)]
+    assert spark.read.parquet(aside).count() == 3
+    after = _files(dest)
+    assert {f for f in before if f in after} == {f for f in before if "/d=02/" in f}
+    assert [r[1:3] + r[5:] for r in restate()] == [(d("2024-07-01"), 1, 0), (d("2024-07-02"), 2, 0)]
+    assert _files(dest) == after

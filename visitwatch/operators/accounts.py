@@ -129,3 +129,28 @@ def account_adoption_day(*snapshots: DataFrame) -> DataFrame:
         part = snap.select("account_id", "rollout_date")
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked.groupBy("account_id").agg(F.min("rollout_date").alias("adoption_day"))
+
+
+def enrolment_effect(rollout: DataFrame, campaigns: DataFrame, delivery: DataFrame,
+                     first_month: str, last_month: str) -> DataFrame:
+    """Delivery of enrolled accounts by calendar months since the month of their enrolment.
+
+    Every enrolled account with a campaign is observed in each month from ``first_month`` to
+    ``last_month``, also without delivery, so that accounts that leave lower the mean.
+    """
+    owners = campaigns.select("campaign_id", "account_id").distinct()
+    enrolled = (rollout.groupBy("account_id").agg(F.min("rollout_date").alias("enrolled_on"))
+                .where(F.col("enrolled_on").isNotNull()).join(owners, "account_id", "left_semi"))
+    months = F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"),
+                        F.expr("INTERVAL 1 MONTH"))
+    observed = enrolled.select("account_id", "enrolled_on", F.explode(months).alias("month"))
+    delivered = (delivery.where(F.col("ad_impression") > 0)
+                 .groupBy("campaign_id", F.trunc("date", "month").alias("month"))
+                 .agg(F.sum("ad_impression").alias("impressions")).join(owners, "campaign_id")
+                 .groupBy("account_id", "month").agg(F.sum("impressions").alias("impressions")))
+    since = F.months_between("month", F.trunc("enrolled_on", "month")).cast("int")
+    return (observed.join(delivered, ["account_id", "month"], "left")
+            .groupBy(since.alias("months_since"))
+            .agg(F.count("*").alias("accounts"), F.count("impressions").alias("active_accounts"),
+                 F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"))
+            .withColumn("impressions_per_account", F.col("impressions") / F.col("accounts")))

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from visitwatch.operators import accounts, metrics
 from visitwatch.plans.attribution_jobs import _LABEL, VISITS_COMPARISON_SQL, visits_comparison
 from visitwatch.plans.delivery_jobs import CAMPAIGN_DELIVERY_SQL, campaign_delivery
-from visitwatch.plans.tables import AS_OF, DEFAULT_ENABLED_SINCE, ENROLLED_SINCE, tables
+from visitwatch.plans.tables import (
+    AS_OF,
+    DEFAULT_ENABLED_SINCE,
+    ENROLLED_SINCE,
+    HISTORY_FIRST_DAY,
+    VISITS_LAST_DAY,
+    tables,
+)
 
 _ENROLLED = ("(SELECT * FROM account_rollout "
              "WHERE rollout_date IS NOT NULL AND account_id IS NOT NULL)")
@@ -112,6 +119,27 @@ SELECT visit_date,
 FROM c GROUP BY 1, 2"""
 
 
+ENROLMENT_EFFECT_SQL = f"""
+WITH o AS (SELECT DISTINCT campaign_id, account_id FROM campaigns),
+e AS (SELECT account_id, date_trunc('month', min(rollout_date)) AS enrolled FROM account_rollout
+      WHERE account_id IN (SELECT account_id FROM o) GROUP BY 1 HAVING min(rollout_date) IS NOT NULL),
+m AS (SELECT CAST(unnest(generate_series(DATE '{HISTORY_FIRST_DAY}', DATE '{VISITS_LAST_DAY}',
+                                         INTERVAL 1 MONTH)) AS DATE) AS month),
+d AS (SELECT o.account_id, date_trunc('month', d.date) AS month, SUM(d.ad_impression) AS n
+      FROM ad_delivery d JOIN o ON o.campaign_id = d.campaign_id WHERE d.ad_impression > 0 GROUP BY 1, 2)
+SELECT CAST(datediff('month', e.enrolled, m.month) AS INTEGER) AS months_since, COUNT(*) AS accounts,
+       COUNT(d.n) AS active_accounts, CAST(COALESCE(SUM(d.n), 0) AS BIGINT) AS impressions,
+       COALESCE(SUM(d.n), 0)::DOUBLE / COUNT(*) AS impressions_per_account
+FROM e CROSS JOIN m LEFT JOIN d ON d.account_id = e.account_id AND d.month = m.month GROUP BY 1"""
+
+
+def enrolment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery of enrolled accounts by months before and after they joined the new workflow."""
+    t = tables(spark, data_dir)
+    return accounts.enrolment_effect(t.account_rollout, t.campaigns, t.ad_delivery,
+                                     HISTORY_FIRST_DAY, VISITS_LAST_DAY)
+
+
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions since the cutoff per enrolled account."""
     t = tables(spark, data_dir)
