@@ -23,6 +23,7 @@ from visitwatch.functions import (
 from visitwatch.operators.attribution import publisher_flags
 from visitwatch.operators.visits import COUNTRIES, kept_visits
 from visitwatch.sources.tables import schema_of
+from visitwatch.streaming.compaction import compacting_sink
 from visitwatch.streaming.sinks import changes_sink, latest_values, run_until_caught_up
 
 
@@ -58,6 +59,16 @@ def run_campaign_impressions(delivery: DataFrame, sink: str, checkpoint: str) ->
     run_until_caught_up(writer)
 
 
+def run_compacted_impressions(delivery: DataFrame, path: str, checkpoint: str,
+                              merge_every: int = 1) -> None:
+    """Process all available delivery files into running totals at ``path`` that are merged into a
+    base table after every ``merge_every`` batches (see ``compaction``)."""
+    writer = (campaign_impressions_stream(delivery).writeStream.outputMode("update")
+              .foreachBatch(compacting_sink(path, IMPRESSION_KEYS, merge_every))
+              .option("checkpointLocation", checkpoint))
+    run_until_caught_up(writer)
+
+
 def read_campaign_impressions(spark: SparkSession, sink: str) -> DataFrame:
     return latest_values(spark, sink, IMPRESSION_KEYS, IMPRESSION_VALUES)
 
