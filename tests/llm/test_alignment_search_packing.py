@@ -9,8 +9,10 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.llm.conftest import prose
+from visitwatch.llm import alignment
 from visitwatch.llm.alignment import align_tokens
 from visitwatch.llm.lexical_search import RANKED_DOCUMENTS_SQL, rank_documents
 from visitwatch.llm.packing import cut_documents, pack_pieces, plan_sequences, sequences
@@ -56,6 +58,23 @@ def test_alignment_matches_a_plain_version(documents):
     assert align_tokens(documents([]), ranks, model).count() == 0
 
 
+def test_a_task_with_many_slices_reads_few_of_them_at_a_time(documents, monkeypatch, tmp_path):
+    ranks, model = vocabulary_file("byte_bpe_50k.tiktoken"), vocabulary_file("piece_bpe_32k.model")
+    monkeypatch.setattr(alignment, "_SLICE_BYTES", 1)
+    monkeypatch.setattr(alignment, "new_run_dir", lambda *_: f"{tmp_path}/aligned")
+    texts = TEXTS * 3
+    aligned = align_tokens(documents(texts).coalesce(1), ranks, model)
+    got = {r[0]: tuple(r)[1:] for r in aligned.collect()}
+    expected = plain_alignment(texts, byte_pairs(ranks), sentence_pieces(model))
+    assert [got[i] for i in range(len(texts))] == expected
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "aligned").glob("*.parquet")]
+    sizes = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(sizes) > 25 and max(sizes) <= 8
+    # Whole partitions would go to Python in one batch.
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan.split()
+
+
 def test_search_matches_sql(spark, documents):
     texts = [*TEXTS, *(prose(i, 30 + i % 7, 60) for i in range(400)), *[prose(5, 35, 60)] * 30,
              "ÉCOLE école W1A", None]

@@ -24,6 +24,7 @@ from visitwatch.llm.words import row_sums, slices
 from visitwatch.session import new_run_dir
 
 _SLICE_BYTES = 1 << 20
+_GROUP_ROWS = 8
 _COUNTS = ("n_a", "n_b", "n_groups")
 
 
@@ -139,7 +140,9 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "alignment")
-    _aligned(docs, ranks, model).write.parquet(path)
+    # A reader holds the lists of a whole row group at once.
+    (_aligned(docs, ranks, model).write.option("parquet.block.row.count.limit", _GROUP_ROWS)
+     .parquet(path))
     aligned = spark.read.parquet(path)
     both = _vocabularies(ranks, model)
     # Each of the two results has at most one row per id of a vocabulary.
@@ -155,33 +158,29 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     np.maximum.at(best, both.partner[plain > 0], plain[plain > 0])
 
     texts = aligned.where("slice is not null").drop("uses", "plain")
-    # A slice has a bounded number of distinct pairs.
-    counts = (texts.select("slice", F.explode("pairs").alias("pairs")).join(uses, "pairs")
-              .groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("pairs", "n")))["n"]
-                                    .alias("counts")))
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partner = _vocabularies(ranks, model).partner
-        for batch in batches:
-            for row in range(batch.num_rows):
-                one = {name: batch.column(name)[row].values for name in batch.schema.names
-                       if name != "slice"}
-                links, pairs, counts = (
-                    np.zeros(0, np.int64) if one[name] is None else one[name].to_numpy().astype(np.int64)
-                    for name in ("links", "pairs", "counts"))
-                # The last places of the joined tables belong to the pairs, in reverse.
-                count = np.concatenate((plain, counts[::-1]))[links]
-                token = np.concatenate((partner, pairs[::-1] % len(best)))[links]
-                bounds = np.append(0, np.cumsum(one["n_groups"].to_numpy()))
-                yield pa.record_batch({
-                    "doc_id": one["doc_id"],
-                    **{name: one[name].cast(pa.int64()) for name in _COUNTS},
-                    "n_links": one["n_groups"].cast(pa.int64()),
-                    "n_best": pa.array(row_sums((count == best[token]).astype(np.int64), bounds)),
-                    "count_sum": pa.array(row_sums(count, bounds)),
-                    "groups_sha256": one["groups_sha256"]})
+    counts = (texts.select(F.col("slice").alias("part"), F.explode("pairs").alias("pairs"))
+              .join(uses, "pairs"))
+    partner = both.partner
+
+    def local(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        """Results of one slice from its only row and the corpus counts of its pairs."""
+        one = {name: texts[name][0].values for name in texts.column_names if name != "slice"}
+        counts = counts.sort_by("pairs")["n"].to_numpy()
+        # The last places of the joined tables belong to the pairs, in reverse.
+        links = one["links"].to_numpy()
+        count = np.concatenate((plain, counts[::-1]))[links]
+        token = np.concatenate((partner, one["pairs"].to_numpy()[::-1] % len(best)))[links]
+        bounds = np.append(0, np.cumsum(one["n_groups"].to_numpy()))
+        return pa.table({
+            "doc_id": one["doc_id"],
+            **{name: one[name].cast(pa.int64()) for name in _COUNTS},
+            "n_links": one["n_groups"].cast(pa.int64()),
+            "n_best": pa.array(row_sums((count == best[token]).astype(np.int64), bounds)),
+            "count_sum": pa.array(row_sums(count, bounds)),
+            "groups_sha256": one["groups_sha256"]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(counts, "slice", "left").mapInArrow(
+    # Grouped by slice, a task hands over one slice at a time, however many it has.
+    return texts.groupBy("slice").cogroup(counts.groupBy("part")).applyInArrow(
         local, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                "count_sum long, groups_sha256 string")
