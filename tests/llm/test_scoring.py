@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import prose
 from visitwatch.llm import pitman_yor as py
+from visitwatch.session import shared_work_dir
 
 
 def texts(n):
@@ -102,3 +105,23 @@ def test_nothing_to_learn_from(documents):
     docs = documents(["a b", None]).withColumn("held_out", F.lit(True))
     assert [r["n_known"] for r in py.language_model_scores(docs).collect()] == [0, 0]
     assert py.language_model_scores(docs.where("false")).count() == 0
+
+
+def test_the_model_is_stored_once_and_packed(spark, documents):
+    rows = [prose(n, 3000) for n in range(40)]
+    pairs = len({pair for t in rows for pair in zip(t.split(), t.split()[1:], strict=False)})
+    folder = Path(shared_work_dir(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    before = stored()
+    docs = documents(rows).withColumn("held_out", F.lit(False))
+    assert py.language_model_scores(docs).count() == len(rows)
+    assert stored() - before < 20 * pairs
+
+
+def test_order_of_keys_that_differ_in_their_last_bits_only():
+    keys = np.random.default_rng(2).integers(0, 50, 1000).astype(np.uint64) + np.uint64(1 << 63)
+    assert (py._order(keys) == np.argsort(keys, kind="stable")).all()
+    assert len(py._order(keys[:0])) == 0
